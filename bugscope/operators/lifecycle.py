@@ -156,8 +156,10 @@ def history_ranks(changes: DataFrame) -> DataFrame:
     n_key = F.coalesce(F.col("_n_key"), F.lit(0))
     n_null = F.coalesce(F.col("_n_null"), F.lit(0))
     has_t = F.col("_t").isNotNull()
-    rank_first = F.when(has_t, F.col("n_before") + 1).otherwise(n_key + 1)
-    rank_last = F.when(has_t, n_key - F.col("n_before") - F.col("n_at") + n_null + 1).otherwise(F.lit(1))
+    n_before = F.coalesce(F.col("n_before"), F.lit(0))
+    n_at = F.coalesce(F.col("n_at"), F.lit(0))
+    rank_first = F.when(has_t, n_before + 1).otherwise(n_key + 1)
+    rank_last = F.when(has_t, n_key - n_before - n_at + n_null + 1).otherwise(F.lit(1))
     return j.select(
         "attr",
         "id",

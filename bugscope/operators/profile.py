@@ -93,13 +93,16 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[flo
         F.least(F.ceil(F.col("p") * (F.col("n") - 1)), F.col("n") - 1).cast("long").alias("hi_rank"),
     )
 
+    ranked = counted.select(F.col(key).alias("_k"), F.col(value).alias("_v"), "n_before", "n_at")
+
     def value_at(rank_col: str, alias: str) -> DataFrame:
+        t = targets.select(key, "p", F.col(rank_col).alias("_r"))
         cond = (
-            (targets[key] == counted[key])
-            & (counted["n_before"] <= targets[rank_col])
-            & (targets[rank_col] < counted["n_before"] + counted["n_at"])
+            (F.col(key) == F.col("_k"))
+            & (F.col("n_before") <= F.col("_r"))
+            & (F.col("_r") < F.col("n_before") + F.col("n_at"))
         )
-        return targets.join(counted, cond).select(targets[key], targets["p"], counted[value].alias(alias))
+        return t.join(ranked, cond).select(key, "p", F.col("_v").alias(alias))
 
     lo = value_at("lo_rank", "_vlo")
     hi = value_at("hi_rank", "_vhi")

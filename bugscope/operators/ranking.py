@@ -30,7 +30,7 @@ def prefix_counts(df: DataFrame, keys: Sequence[str], order: str, bucket: Column
     valid = df
     for k in keys + [order]:
         valid = valid.filter(F.col(k).isNotNull())
-    at = valid.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("n_at")).withColumn("_bucket", bucket)
+    at = valid.withColumn("_bucket", bucket).groupBy(*keys, order, "_bucket").agg(F.count(F.lit(1)).alias("n_at"))
     per_bucket = at.groupBy(*keys, "_bucket").agg(F.sum("n_at").alias("_n_bucket"))
     key_w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     per_bucket = per_bucket.select(
