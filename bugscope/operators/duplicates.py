@@ -26,6 +26,7 @@ from bugscope.functions.hashing import unit_hash
 from bugscope.functions.time import micros
 from bugscope.operators import text as TX
 from bugscope.operators.ranking import DAY_MICROS, global_row_index, prefix_counts
+from bugscope.session import cut_lineage
 
 # The six attributes that describe one side of a pair.
 SIDE_ATTRS = ("short_desc_init", "desc_init", "product_init", "component_init", "reporter", "op_sys_init")
@@ -183,7 +184,7 @@ def negative_pair_ids(
     Draws depend only on the seed and the pair, not on partitioning.
     """
     pos = positives.select("id", "duplicate_of_id").filter(F.col("id").isNotNull())
-    indexed = global_row_index(pool.select("id").filter(F.col("id").isNotNull()).distinct(), "id")
+    indexed = cut_lineage(global_row_index(pool.select("id").filter(F.col("id").isNotNull()).distinct(), "id"))
     n_pool = indexed.count()
     if n_pool == 0:
         return pos.select("id", "duplicate_of_id", F.lit(0).alias("draw")).limit(0)

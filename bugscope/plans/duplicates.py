@@ -91,19 +91,33 @@ def labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, duplicate_of_id, duplicate, test): every positive and its negatives, with the split side."""
+    """(id, duplicate_of_id, duplicate, test): every positive and its negatives, with the split side.
+
+    Stored once per process under the warehouse; later jobs read the table.
+    """
+    ws = Workspace(spark, data_dir)
+    path = ws.path("duplicate_labeled_pairs")
+    with _LOCK:
+        ready = path in _TRAINED and table_exists(spark, path)
+    if ready:
+        return spark.read.parquet(path)
     final, links = _final(spark, data_dir), _links(spark, data_dir)
     positives = DP.duplicate_pair_ids(links, final, PRODUCT)
     negatives = _negative_ids(spark, data_dir, positives).drop("draw")
     both = positives.select("*", F.lit(1).alias("duplicate")).unionByName(negatives.select("*", F.lit(0).alias("duplicate")))
-    return both.withColumn("test", is_test())
+    stored = overwrite_table(both.withColumn("test", is_test()), path)
+    with _LOCK:
+        _TRAINED.add(path)
+    return stored
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features of every labelled pair, under the training share's vocabulary."""
     final = _final(spark, data_dir)
     pairs = labeled_pair_ids(spark, data_dir)
-    vocab = DP.pair_vocabulary(final, pairs.filter(~F.col("test")).select("id"))
+    vocab = overwrite_table(
+        DP.pair_vocabulary(final, pairs.filter(~F.col("test")).select("id")), Workspace(spark, data_dir).path("pair_vocabulary")
+    )
     ids = pairs.select("id").unionByName(pairs.select(F.col("duplicate_of_id").alias("id")))
     feats = DP.pair_features(DP.comparison_sides(pairs, final), DP.report_vectors(final, ids, vocab))
     return feats.select("id", "duplicate_of_id", *DP.PAIR_FEATURES)
@@ -117,8 +131,7 @@ def duplicate_model(spark: SparkSession, data_dir: str, retrain: bool = False) -
         ready = path in _TRAINED and table_exists(spark, f"{path}/vocabulary")
     if ready and not retrain:
         return DuplicateModel.load(spark, path)
-    pairs = overwrite_table(labeled_pair_ids(spark, data_dir), ws.path("duplicate_labeled_pairs"))
-    train = pairs.filter(~F.col("test"))
+    train = labeled_pair_ids(spark, data_dir).filter(~F.col("test"))
     model = fit_duplicate_model(train, _final(spark, data_dir), SEED, stored=ws.path("duplicate_training"))
     model.save(path)
     with _LOCK:
