@@ -136,9 +136,9 @@ def naive_bayes_log_scores(model: DataFrame, ids: DataFrame, weights: DataFrame)
         *[F.sum(F.col("weight") * F.col(f"t{i}")).alias(f"s{i}") for i in range(len(classes))]
     )
     scored = ids.select("id").distinct().join(contrib, "id", "left")
-    scores = F.array(
-        *[F.lit(float(prior[c])) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i, c in enumerate(classes)]
-    )
+    # A class without training rows has no prior; it scores far below every other class.
+    lp = {c: (float(v) if v is not None else -1e30) for c, v in prior.items()}
+    scores = F.array(*[F.lit(lp[c]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i, c in enumerate(classes)])
     return scored.select("id", scores.alias("scores")), classes
 
 
