@@ -12,6 +12,9 @@ once for all folds; only the vocabulary, idf and class sums depend on the
 fold. After the combiner is fitted, the first level is refitted on all
 training rows for scoring.
 
+Folds are fitted one after another; within a fit, the per-class boosted
+models run side by side.
+
 Every piece is a table or an MLlib model, so the whole model saves to one
 folder and loads back for scoring.
 """
@@ -20,7 +23,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -139,6 +141,7 @@ def fit_first_level(
     tabular = fit_tabular_features(train)
     x = tabular.transform(train, keep=["label"]).cache()
     boosted = fit_one_vs_rest(x, classes, feature_settings, seed=seed)
+    x.unpersist()
     return FirstLevel(desc, title, tabular, boosted)
 
 
@@ -162,8 +165,7 @@ def out_of_fold_probabilities(
         probs = model.probabilities(score_rows, desc_grams, title_grams)
         return score_rows.select("id", "fold", "label").join(probs, "id")
 
-    with ThreadPoolExecutor(max_workers=max(1, len(fold_ids))) as pool:
-        parts = list(pool.map(one, fold_ids))
+    parts = [one(f) for f in fold_ids]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -197,4 +199,6 @@ class StackedModel:
 def fit_combiner(oof: DataFrame, classes: Sequence[str], settings: dict = COMBINER_GBT, seed: int = 42) -> OneVsRestModel:
     """Boosted trees over the stored out-of-fold probabilities."""
     x = oof.select("id", "label", array_to_vector("probs").alias("features")).cache()
-    return fit_one_vs_rest(x, classes, settings, seed=seed)
+    model = fit_one_vs_rest(x, classes, settings, seed=seed)
+    x.unpersist()
+    return model

@@ -154,6 +154,7 @@ def feature_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     tab = fit_tabular_features(tr.train)
     x = tab.transform(tr.train, keep=["label"]).cache()
     model = fit_one_vs_rest(x, tr.classes, FEATURE_SETTINGS, seed=SEED)
+    x.unpersist()
     scored = model.probabilities(tab.transform(tr.rows), "probabilities")
     return scored.select("id", "probabilities", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
 
@@ -269,7 +270,7 @@ def grid_features(spark: SparkSession, data_dir: str, target: str = "severity")
         pred = scored.select("label", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
         return MT.accuracy(pred).select(F.lit(trees).alias("trees"), F.lit(sub).alias("subsample"), "accuracy")
 
-    with ThreadPoolExecutor(max_workers=len(points)) as pool:
+    with ThreadPoolExecutor(max_workers=2) as pool:
         parts = list(pool.map(one, points))
     result = parts[0]
     for p in parts[1:]:

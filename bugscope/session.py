@@ -21,6 +21,8 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Driver heap for sessions this library starts; it only applies before the JVM starts.
+    "spark.driver.memory": "8g",
 }
 
 
