@@ -353,3 +353,71 @@ def recall_at_k(evaluated: DataFrame, ks: Sequence[int] = (3, 10, 50)) -> DataFr
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def duplicate_roots(links: DataFrame) -> DataFrame:
+    """(id, root, hops): follow each id's smallest-target link to its ultimate original.
+
+    Pointer doubling: level j holds, per node, where 2^j steps lead, how many
+    real links that walk follows (a node without a link stays put) and the
+    smallest id it visits. ceil(log2(n + 1)) levels reach the end of every
+    walk, so the rounds grow with the log of the chain length, not with it.
+    A walk that ends in a cycle gets the cycle's smallest id as root, and its
+    hops (links until it first reaches the cycle) come from binary lifting
+    over the stored levels. Each level is checkpointed to keep plans short.
+    """
+    edges = (
+        links.filter(F.col("duplicate_of_id").isNotNull() & (F.col("duplicate_of_id") != F.col("id")))
+        .groupBy("id")
+        .agg(F.min("duplicate_of_id").alias("nxt"))
+    )
+    nodes = edges.select("id").unionByName(edges.select(F.col("nxt").alias("id"))).distinct()
+    level = cut_lineage(
+        nodes.join(edges, "id", "left").select(
+            F.col("id").alias("v"),
+            F.coalesce("nxt", "id").alias("p"),
+            F.col("nxt").isNotNull().cast("long").alias("d"),
+            F.coalesce("nxt", "id").alias("m"),
+        )
+    )
+    n = level.count()
+    levels_needed = max(1, int(n).bit_length())
+    levels = [level]
+    for _ in range(levels_needed):
+        a, b = levels[-1].alias("a"), levels[-1].alias("b")
+        nxt_level = a.join(b, F.col("a.p") == F.col("b.v")).select(
+            F.col("a.v").alias("v"),
+            F.col("b.p").alias("p"),
+            (F.col("a.d") + F.col("b.d")).alias("d"),
+            F.least(F.col("a.m"), F.col("b.m")).alias("m"),
+        )
+        levels.append(cut_lineage(nxt_level))
+    top = levels[-1]
+    terminal = edges.select(F.col("id").alias("p"), F.lit(False).alias("_t")).unionByName(
+        nodes.join(edges, "id", "left_anti").select(F.col("id").alias("p"), F.lit(True).alias("_t"))
+    )
+    ends = top.join(terminal, "p").join(edges.select(F.col("id").alias("v")), "v", "left_semi")
+    cycle = top.join(terminal.filter(~F.col("_t")), "p", "left_semi").select(F.col("p").alias("c")).distinct()
+    cycle_min = top.join(cycle, top["v"] == cycle["c"], "left_semi").select(F.col("v").alias("p"), F.col("m").alias("cycle_root"))
+    to_terminal = ends.filter(F.col("_t")).select("v", F.col("p").alias("root"), F.col("d").alias("hops"))
+    on_cycle = ends.filter(~F.col("_t")).join(cycle, F.col("v") == F.col("c"), "left_semi").join(cycle_min, "p").select(
+        "v", F.col("cycle_root").alias("root"), F.lit(0).cast("long").alias("hops")
+    )
+    tail = ends.filter(~F.col("_t")).join(cycle, F.col("v") == F.col("c"), "left_anti").join(cycle_min, "p")
+    walk = tail.select("v", F.col("cycle_root").alias("root"), F.col("v").alias("cur"), F.lit(0).cast("long").alias("t"))
+    flagged_cycle = cycle.select(F.col("c").alias("_np"), F.lit(True).alias("_in"))
+    for j in range(levels_needed - 1, -1, -1):
+        step = levels[j].select(F.col("v").alias("cur"), F.col("p").alias("_np"))
+        moved = walk.join(step, "cur").join(flagged_cycle, "_np", "left")
+        stay = F.col("_in").isNotNull()
+        walk = cut_lineage(
+            moved.select(
+                "v",
+                "root",
+                F.when(stay, F.col("cur")).otherwise(F.col("_np")).alias("cur"),
+                F.when(stay, F.col("t")).otherwise(F.col("t") + F.lit(2**j)).alias("t"),
+            )
+        )
+    into_cycle = walk.select("v", "root", (F.col("t") + 1).alias("hops"))
+    out = to_terminal.unionByName(on_cycle).unionByName(into_cycle)
+    return out.select(F.col("v").alias("id"), "root", F.col("hops").cast("int").alias("hops"))

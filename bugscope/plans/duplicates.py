@@ -192,3 +192,8 @@ def evaluate_duplicate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return DP.recall_at_k(evaluate_duplicate_ranking(spark, data_dir))
+
+
+def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each linked duplicate's ultimate original and the number of links to it."""
+    return DP.duplicate_roots(_links(spark, data_dir))

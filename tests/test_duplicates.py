@@ -170,3 +170,39 @@ def test_pair_features_distances(spark):
     assert (empty.same_component, empty.same_reporter, empty.same_op_sys) == (1, 1, 1)
     for r in got.values():
         assert 0.0 <= r.desc_dist <= 1.0 and 0.0 <= r.short_desc_dist <= 1.0
+
+
+def _brute_roots(edges):
+    nxt = {}
+    for a, b in edges:
+        if b is not None and a != b:
+            nxt[a] = min(nxt.get(a, b), b)
+    out = {}
+    for v in nxt:
+        path, seen = [v], {v: 0}
+        cur = v
+        while cur in nxt:
+            cur = nxt[cur]
+            if cur in seen:
+                cyc = path[seen[cur]:]
+                out[v] = (min(cyc), seen[cur])
+                break
+            seen[cur] = len(path)
+            path.append(cur)
+        else:
+            out[v] = (cur, len(path) - 1)
+    return out
+
+
+def test_duplicate_roots_match_walks(spark):
+    edges = [
+        (1, 2), (2, 3), (3, None),  # chain to 3
+        (4, 5), (5, 6), (6, 4), (7, 4), (8, 7),  # cycle 4-5-6 with a tail 8 -> 7 -> 4
+        (9, 9),  # self link is no edge
+        (10, 12), (10, 11), (11, 20),  # smallest target wins
+        (30, 31), (31, 30),  # two-cycle
+        (40, 41), (40, 41),  # repeated row
+    ]
+    links = spark.createDataFrame(edges, "id long, duplicate_of_id long")
+    got = {r.id: (r.root, r.hops) for r in DP.duplicate_roots(links).collect()}
+    assert got == _brute_roots(edges)
