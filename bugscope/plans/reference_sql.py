@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what a job returns, for cross-checking.
 
-Each ``sql/<name>.sql`` file is one query over the input tables registered as
+Each ``sql/<name>.sql`` file (here, or beside the streaming jobs) is one query over the input tables registered as
 views under their own names. A first line ``-- needs: a, b`` names shared
 relations (other files) that the query reads; they are put in front of it as
 common table expressions, in dependency order.
@@ -12,12 +12,18 @@ import os
 from functools import cache
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+STREAMING_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming", "sql")
+SQL_DIRS = (SQL_DIR, STREAMING_SQL_DIR)
 
 
 @cache
 def _raw(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    for folder in SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 def _needs(name: str) -> list[str]:
@@ -36,7 +42,7 @@ def _order(name: str, seen: list[str]) -> list[str]:
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    return sorted(f[:-4] for d in SQL_DIRS for f in os.listdir(d) if f.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:

@@ -25,9 +25,13 @@ COMMENT_URL = "https://tracker.example.org/rest/bug/{id}/comment"
 DUPE_OF_URL = "https://tracker.example.org/rest/bug/{id}?include_fields=dupe_of"
 
 
-def parse_first_comment(responses: DataFrame, clock_offset_hours: int = API_CLOCK_OFFSET_HOURS) -> DataFrame:
+def parse_first_comment(
+    responses: DataFrame, clock_offset_hours: int = API_CLOCK_OFFSET_HOURS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per 'comments' request: the first comment, or a reason why there is none.
 
+    ``keep`` names input columns (such as ``fetched_at``) to carry along.
+
     Reasons: ``not_json`` (body does not parse), ``wrong_id`` (the answer is
     about other reports), ``no_comments`` (no comment list, or an empty one),
     ``bad_time`` (the first comment's time is not 'YYYY-MM-DD[T ]HH:MM:SSZ').
@@ -42,6 +46,7 @@ def parse_first_comment(responses: DataFrame, clock_offset_hours: int = API_CLOC
     parsed = r.select(
         "request_id",
         "id",
+        *keep,
         valid.alias("_valid"),
         bugs.alias("_bugs"),
         entry.isNull().alias("_no_entry"),
@@ -62,6 +67,7 @@ def parse_first_comment(responses: DataFrame, clock_offset_hours: int = API_CLOC
         F.when(good, shift_hours("_created", clock_offset_hours)).alias("when_created"),
         F.when(good, F.col("_text")).alias("descr"),
         reason.alias("reason"),
+        *keep,
     )
 
 
