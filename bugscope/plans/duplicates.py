@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bugscope.functions.hashing import unit_hash
 from bugscope.models.pairs import DuplicateModel, fit_duplicate_model
 from bugscope.operators import duplicates as DP
+from bugscope.operators.near_duplicates import near_duplicate_pairs
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import DUPLICATE_EVAL
 from bugscope.sources.tables import append_rows, overwrite_table, table_exists
@@ -197,3 +198,8 @@ def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked duplicate's ultimate original and the number of links to it."""
     return DP.duplicate_roots(_links(spark, data_dir))
+
+
+def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of final-table reports whose first comments share at least 80% of their 3-word shingles."""
+    return near_duplicate_pairs(_final(spark, data_dir).select("id", "desc_init"))
