@@ -7,14 +7,15 @@ warehouse and return the stored copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugscope.operators import lifecycle
+from bugscope.operators import lifecycle, refresh
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import ATTRS, HISTORY
+from bugscope.session import cut_lineage
 from bugscope.sources.tables import create_tables, overwrite_table
 
 
@@ -62,6 +63,35 @@ def build_final_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).build_final()
 
 
+def refresh_final_table(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str,
+    out_path: str,
+    previous: Mapping[str, DataFrame] | None = None,
+    touched: DataFrame | None = None,
+) -> DataFrame:
+    """Refresh the final table stored at ``stored_path`` to the current inputs of ``data_dir``.
+
+    The touched ids are given (ids of newly landed rows) or found by comparing
+    ``previous``, the input cut the stored table was built from, with the
+    current tables. Only their rows and the rows of their reporters' other
+    reports are recomputed; the merged table, equal to a full rebuild, is
+    written to ``out_path``. Returns the affected ids that are in the merged
+    table, with whether each row changed.
+    """
+    ws = Workspace(spark, data_dir)
+    current = {n: ws.table(n) for n in refresh.INPUTS}
+    if touched is None:
+        if previous is None:
+            raise ValueError("give the touched ids or the previous input tables")
+        touched = refresh.changed_ids(previous, current)
+    touched = cut_lineage(touched.select("id").distinct())
+    final, affected = refresh.refresh_final(spark.read.parquet(stored_path), current, touched)
+    overwrite_table(final, out_path)
+    return affected
+
+
 def create_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed empty tables the jobs fill; existing tables are left as they are."""
     return create_tables(spark, Workspace(spark, data_dir).path("tables"))
