@@ -26,18 +26,24 @@ def changed_ids(previous: Mapping[str, DataFrame], current: Mapping[str, DataFra
     """Distinct ids with a row in one cut of an input table but not in the other.
 
     Rows are compared as multisets (a repeated row that appears once more
-    counts as new), with NULLs equal, as SQL ``EXCEPT ALL`` does. Rows that
-    disappeared count as well, so a corrected row marks its id both ways.
+    counts as new), with NULLs equal, as SQL ``EXCEPT ALL`` does, and rows
+    that disappeared count as well. Each table is one aggregate of the two
+    cuts tagged +1 and -1, grouped by the whole row: a single shuffle per
+    table for both directions, combined map-side, and exact.
     """
     parts = []
     for name in INPUTS:
-        old, new = previous[name], current[name].select(*previous[name].columns)
-        parts.append(new.exceptAll(old).select("id"))
-        parts.append(old.exceptAll(new).select("id"))
+        cols = previous[name].columns
+        tagged = (
+            current[name].select(*cols, F.lit(1).alias("_side"))
+            .unionByName(previous[name].select(*cols, F.lit(-1).alias("_side")))
+            .filter(F.col("id").isNotNull())
+        )
+        parts.append(tagged.groupBy(*cols).agg(F.sum("_side").alias("_net")).filter(F.col("_net") != 0).select("id"))
     ids = parts[0]
     for p in parts[1:]:
         ids = ids.unionByName(p)
-    return ids.filter(F.col("id").isNotNull()).distinct()
+    return ids.distinct()
 
 
 def _only(df: DataFrame, ids: DataFrame) -> DataFrame:
