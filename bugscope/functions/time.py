@@ -53,3 +53,9 @@ def parse_api_time(c: str | Column) -> Column:
 def shift_hours(c: str | Column, hours: int) -> Column:
     """Add ``hours`` (may be negative) to a wall-time value."""
     return _col(c) + F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
+def from_epoch_seconds(c: str | Column) -> Column:
+    """Wall time (UTC) of a count of seconds since 1970-01-01, whatever the session time zone."""
+    us = F.round(_col(c).cast("double") * F.lit(1_000_000)).cast("long")
+    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
