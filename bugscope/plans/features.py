@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bugscope.operators import features as FT
 from bugscope.operators import text as TX
 from bugscope.plans.workspace import Workspace
+from bugscope.session import cut_lineage
 
 DESC_FEATURES = 30000
 TITLE_FEATURES = 10000
@@ -67,9 +68,11 @@ def text_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def _severity_text(spark: SparkSession, data_dir: str):
     labeled = FT.severity_labeled(_inputs(spark, data_dir))
     train, test = FT.split_rows(labeled)
-    grams = TX.text_ngrams(labeled, "desc_init", 3)
+    # Tokenise once: the n-grams feed the vocabulary, both TF-IDF passes and the
+    # size checks, so they and the vocabulary are stored in the shared folder.
+    grams = cut_lineage(TX.text_ngrams(labeled, "desc_init", 3))
     train_grams = grams.join(train.select("id"), "id", "left_semi")
-    vocab = TX.text_vocabulary(train_grams, train.count(), DESC_FEATURES)
+    vocab = cut_lineage(TX.text_vocabulary(train_grams, train.count(), DESC_FEATURES))
     return labeled, train, test, grams, vocab
 
 
