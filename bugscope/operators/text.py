@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from bugscope.functions.text import TOKEN_PATTERN
 from bugscope.operators.joins import broadcast_if_small
@@ -185,13 +187,47 @@ def unit_vectors(weights: DataFrame) -> DataFrame:
     return weights.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vec"))
 
 
+def _make_sparse_dot():
+    """A pandas UDF: per row, the sum of a[t] * b[t] over the terms of map ``a`` also in map ``b``.
+
+    NULL when either side is missing or empty. Defined here, self-contained,
+    so the function travels to the Python workers by value.
+    """
+
+    def dot_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(a, b):
+            if x is None or y is None or len(x) == 0 or len(y) == 0:
+                out.append(None)
+                continue
+            weights = y if isinstance(y, dict) else dict(y)
+            total = 0.0
+            for term, w in x.items() if isinstance(x, dict) else x:
+                v = weights.get(term)
+                if v is not None:
+                    total += w * v
+            out.append(total)
+        return pd.Series(out, dtype="float64")
+
+    return pandas_udf(dot_batch, "double")
+
+
+_SPARSE_DOT = []
+
+
+def _sparse_dot(a: Column, b: Column) -> Column:
+    """The Arrow-batched dot product as a column (the UDF is made on first use, once a session exists)."""
+    if not _SPARSE_DOT:
+        _SPARSE_DOT.append(_make_sparse_dot())
+    return _SPARSE_DOT[0](a, b)
+
+
 def cosine_distance(a: Column, b: Column) -> Column:
-    """1 - dot product of two unit-length term maps; 1.0 when either side is empty or missing."""
-    a_ = F.coalesce(a, F.create_map().cast("map<string,double>"))
-    b_ = F.coalesce(b, F.create_map().cast("map<string,double>"))
-    common = F.map_filter(a_, lambda k, v: F.map_contains_key(b_, k))
-    dot = F.aggregate(
-        F.map_entries(common), F.lit(0.0), lambda acc, e: acc + e["value"] * F.element_at(b_, e["key"])
-    )
-    empty = (F.size(a_) == 0) | (F.size(b_) == 0)
-    return F.when(empty, F.lit(1.0)).otherwise(F.least(F.greatest(F.lit(1.0) - dot, F.lit(0.0)), F.lit(1.0)))
+    """1 - dot product of two unit-length term maps; 1.0 when either side is empty or missing.
+
+    The dot product runs over Arrow batches with one hash lookup per term, so
+    a pair costs the size of its two maps, not their product (a lookup in a
+    Spark map column scans its keys).
+    """
+    dot = _sparse_dot(a, b)
+    return F.when(dot.isNull(), F.lit(1.0)).otherwise(F.least(F.greatest(F.lit(1.0) - dot, F.lit(0.0)), F.lit(1.0)))
