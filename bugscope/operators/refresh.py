@@ -3,8 +3,11 @@
 When new report, change or description rows arrive, only some reports move:
 those whose own rows changed, plus the other reports of the same reporters,
 whose count of earlier eligible reports can shift. The refresh recomputes just
-those rows and keeps every other stored row as it is, so the input tables are
-read only for the affected ids and the stored table is scanned once.
+those rows and keeps every other stored row as it is: only the touched ids'
+rows get past the input scans (a broadcast semi-join when the id set is
+small), nothing is shuffled but those rows and the touched reporters'
+reports, and the stored table is scanned once. Input tables stored sorted or
+bucketed by id let the scans skip files as well.
 """
 
 from __future__ import annotations
