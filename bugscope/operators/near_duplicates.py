@@ -15,10 +15,12 @@ not fill one band bucket with copies. The copies are paired back at the end
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.functions.text import words
+from bugscope.session import cut_lineage
 
 SHINGLE_WORDS = 3
 BANDS = 20
@@ -26,19 +28,16 @@ ROWS_PER_BAND = 5
 THRESHOLD = 0.8
 
 
-def shingles(c: str | Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct, sorted k-word shingles of a text; empty for texts under k words."""
-    w = words(c)
-    n = F.size(w) - F.lit(k)
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(n, F.lit(0))),
-        lambda i: F.concat_ws(" ", *[F.element_at(w, i + F.lit(j + 1)) for j in range(k)]),
-    )
-    return F.when(n >= 0, F.array_sort(F.array_distinct(grams))).otherwise(F.array().cast("array<string>"))
+def shingle_sets(docs: DataFrame, text: str, k: int = SHINGLE_WORDS) -> DataFrame:
+    """(id, sh): the distinct, sorted k-word shingles of each text; empty for texts under k words."""
+    tokens = docs.select("id", F.coalesce(words(text), F.array().cast("array<string>")).alias("_words"))
+    grams = NGram(n=k, inputCol="_words", outputCol="_grams").transform(tokens)
+    return grams.select("id", F.array_sort(F.array_distinct("_grams")).alias("sh"))
 
 
-def _minhash(sh: Column, h: int) -> Column:
-    return F.array_min(F.transform(sh, lambda s: F.xxhash64(s, F.lit(h))))
+def _minhash(hashes: str, h: int) -> Column:
+    """Smallest of the shingles' hashes under the ``h``-th reordering."""
+    return F.array_min(F.transform(hashes, lambda s: F.xxhash64(s, F.lit(h))))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -50,11 +49,12 @@ def near_duplicate_pairs(
     docs: DataFrame, text: str = "desc_init", threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """(id_a, id_b, jaccard) with id_a < id_b for texts whose shingle-set Jaccard is at least ``threshold``."""
-    sets = docs.select("id", shingles(text).alias("sh")).filter(F.size("sh") > 0)
+    sets = shingle_sets(docs, text).filter(F.size("sh") > 0)
     sets = sets.withColumn("_sig", F.xxhash64(F.concat_ws("\u0001", "sh")))
     members = sets.select("id", "_sig", F.size("sh").alias("_n"))
     reps = sets.groupBy("_sig", F.size("sh").alias("_n")).agg(F.min("id").alias("rep"), F.first("sh").alias("sh"))
-    sig = reps.select("rep", "_sig", "_n", "sh", F.array(*[_minhash(F.col("sh"), h) for h in range(bands * rows)]).alias("mh"))
+    reps = reps.withColumn("_hashes", F.transform("sh", lambda s: F.xxhash64(s)))
+    sig = cut_lineage(reps.select("rep", "_sig", "_n", "sh", F.array(*[_minhash("_hashes", h) for h in range(bands * rows)]).alias("mh")))
     keys = F.array(
         *[
             F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("mh", b * rows + 1, rows)).alias("key"))

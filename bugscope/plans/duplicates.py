@@ -21,7 +21,7 @@ from bugscope.operators import duplicates as DP
 from bugscope.operators.near_duplicates import near_duplicate_pairs
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import DUPLICATE_EVAL
-from bugscope.sources.tables import append_rows, overwrite_table, table_exists
+from bugscope.sources.tables import append_rows, is_complete, overwrite_table, set_complete, table_exists
 
 PRODUCT = DP.DEFAULT_PRODUCT
 TEST_SHARE = 0.2
@@ -128,15 +128,13 @@ def duplicate_model(spark: SparkSession, data_dir: str, retrain: bool = False) -
     """The stored pair classifier, trained on the training share when absent (or when asked)."""
     ws = Workspace(spark, data_dir)
     path = ws.path("models", "duplicate")
-    with _LOCK:
-        ready = path in _TRAINED and table_exists(spark, f"{path}/vocabulary")
-    if ready and not retrain:
+    if is_complete(spark, path) and not retrain:
         return DuplicateModel.load(spark, path)
+    set_complete(spark, path, False)
     train = labeled_pair_ids(spark, data_dir).filter(~F.col("test"))
     model = fit_duplicate_model(train, _final(spark, data_dir), SEED, stored=ws.path("duplicate_training"))
     model.save(path)
-    with _LOCK:
-        _TRAINED.add(path)
+    set_complete(spark, path, True)
     return DuplicateModel.load(spark, path)
 
 

@@ -29,14 +29,16 @@ def _stored_rows(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema + ", load_id string")
 
 
-def _append_load(rows: DataFrame, rejected: DataFrame, store: str) -> DataFrame:
+def _append_load(rows: DataFrame, rejected: DataFrame, store: str, schema: str) -> DataFrame:
     load_id = uuid.uuid4().hex
     for df, name in ((rows, "rows"), (rejected, "rejected")):
         df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
             os.path.join(store, name)
         )
     spark = rows.sparkSession
-    return spark.read.parquet(os.path.join(store, "rows")).filter(F.col("load_id") == load_id)
+    # A load without a good answer leaves no file to take a schema from.
+    stored = spark.read.schema(f"{schema}, load_id string").parquet(os.path.join(store, "rows"))
+    return stored.filter(F.col("load_id") == load_id)
 
 
 def load_descriptions(
@@ -48,7 +50,7 @@ def load_descriptions(
     added = _stored_rows(spark, store, schema)
     pending = R.pending_description_ids(reports, [descriptions, added], deny)
     rows, rejected = R.new_descriptions(pending, responses)
-    return _append_load(rows, rejected, store).select("id", "when_created", "descr")
+    return _append_load(rows, rejected, store, schema).select("id", "when_created", "descr")
 
 
 def load_duplicate_links(final: DataFrame, links: DataFrame, responses: DataFrame, store: str) -> DataFrame:
@@ -58,7 +60,7 @@ def load_duplicate_links(final: DataFrame, links: DataFrame, responses: DataFram
     added = _stored_rows(spark, store, schema)
     pending = R.pending_link_ids(final, [links, added])
     rows, rejected = R.new_links(pending, responses)
-    return _append_load(rows, rejected, store).select("id", "duplicate_of_id")
+    return _append_load(rows, rejected, store, schema).select("id", "duplicate_of_id")
 
 
 def parse_first_comment(spark: SparkSession, data_dir: str) -> DataFrame:

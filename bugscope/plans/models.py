@@ -28,7 +28,7 @@ from bugscope.operators import metrics as MT
 from bugscope.operators import text as TX
 from bugscope.plans import duplicates as DJ
 from bugscope.plans.workspace import Workspace
-from bugscope.sources.tables import overwrite_table, table_exists
+from bugscope.sources.tables import is_complete, overwrite_table, set_complete, table_exists
 
 FEATURE_SETTINGS = {"maxIter": 20, "stepSize": 0.5, "maxDepth": 3, "subsamplingRate": 1.0}
 COMBINER_SETTINGS = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 3, "subsamplingRate": 1.0}
@@ -89,20 +89,18 @@ class _Training:
 
 
 def stacked_model(spark: SparkSession, data_dir: str, target: str, retrain: bool = False) -> ST.StackedModel:
-    """The stored stacked model of ``target``, trained when absent in this process (or when asked)."""
+    """The stored stacked model of ``target``, trained when there is none (or when asked)."""
     ws = Workspace(spark, data_dir)
     path = ws.path("models", target)
-    with _LOCK:
-        ready = path in _DONE and table_exists(spark, f"{path}/combiner/meta")
-    if ready and not retrain:
+    if is_complete(spark, path) and not retrain:
         return ST.StackedModel.load(spark, path)
+    set_complete(spark, path, False)
     tr = _Training(spark, data_dir, target)
     oof = tr.out_of_fold()
     combiner = ST.fit_combiner(oof, tr.classes, COMBINER_SETTINGS, SEED)
     first = ST.fit_first_level(tr.train, tr.classes, tr.desc_grams, tr.title_grams, FEATURE_SETTINGS, SEED)
     ST.StackedModel(tr.classes, first, combiner).save(spark, path)
-    with _LOCK:
-        _DONE.add(path)
+    set_complete(spark, path, True)
     return ST.StackedModel.load(spark, path)
 
 
@@ -282,7 +280,8 @@ def grid_stack(spark: SparkSession, data_dir: str, target: str = "severity") ->
     """Held-out accuracy of the combiner on the stored out-of-fold probabilities, split 80/20 by id."""
     oof = _Training(spark, data_dir, target).out_of_fold()
     classes = sorted(r["label"] for r in oof.select("label").distinct().collect())
-    train, test = FT.split_rows(oof, test_share=0.2)
+    # These rows already passed a split by SEED, so theirs needs hashes of its own.
+    train, test = FT.split_rows(oof, test_share=0.2, seed=SEED + 1)
     settings = {"maxIter": 200, "stepSize": 0.01, "maxDepth": 4, "subsamplingRate": 1.0}
     model = ST.fit_combiner(train, classes, settings, SEED)
     x_test = test.select("id", "label", array_to_vector("probs").alias("features"))

@@ -20,6 +20,7 @@ from bugscope.operators import duplicates as DP
 from bugscope.plans import duplicates as DJ
 from bugscope.plans import models as MJ
 from bugscope.plans.workspace import Workspace
+from bugscope.session import run_dir
 from bugscope.sources.tables import overwrite_table
 
 # Values the submission form does not carry: version when missing, and the
@@ -70,6 +71,8 @@ def triage(
     sides = final.select(*cols).unionByName(
         rows.join(new_reports.select("id", "reporter"), "id").select(*cols)
     )
+    # Stored, since scoring joins it on id with tables that are partitioned in another way.
+    sides = overwrite_table(sides, run_dir(final.sparkSession, "triage-sides"))
     best = DP.top_n_duplicates(duplicate.score(pairs, sides), n)
     titles = final.select(F.col("id").alias("duplicate_of_id"), "short_desc_init")
     lists = (

@@ -39,6 +39,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
+def set_complete(spark: SparkSession, path: str, done: bool) -> None:
+    """Record whether the model folder ``path`` is whole; set it to False before writing and to True after."""
+    spark.createDataFrame([(done,)], "done boolean").write.mode("overwrite").parquet(f"{path}/complete")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the model folder ``path`` was written to its end, by this or any earlier process."""
+    marker = f"{path}/complete"
+    return table_exists(spark, marker) and bool(spark.read.schema("done boolean").parquet(marker).first()[0])
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
     w = df.write.mode("overwrite")

@@ -58,3 +58,9 @@ def test_matches_all_pairs(spark):
     assert len(expected) > 20
     for k, j in got.items():
         assert abs(j - expected[k]) < 1e-9
+
+
+def test_long_texts(spark):
+    long = " ".join(f"w{k}" for k in range(10_000))
+    rows = spark.createDataFrame([(1, long), (2, long + " end"), (3, "other words here")], "id long, desc_init string")
+    assert [(r.id_a, r.id_b) for r in near_duplicate_pairs(rows).collect()] == [(1, 2)]
