@@ -8,6 +8,7 @@ the spans and, aggregated and calibrated, the score of the text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -138,19 +139,19 @@ def fit(texts: pd.DataFrame, epochs: int = 25, seed: int = 5) -> ToxicityModel:
         model.slope, model.offset = 0.0, 4.0 if len(label) and label[0] else -4.0
         return model
     words = [t.split() for t in texts.text]
-    seen: dict[str, list[int]] = {}
-    known = {w: forms(w) for ws in words for w in set(ws)}
-    for k, ws in enumerate(words):
-        for form in {f for w in set(ws) for f in known[w]}:
-            seen.setdefault(form, [0, 0])[label[k]] += 1
+    known = {w: forms(w) for k in np.flatnonzero(label == 1) for w in set(words[k])}
+    toxic = Counter(f for k in np.flatnonzero(label == 1) for f in {f for w in set(words[k]) for f in known[w]})
+    enough = np.log(2 * len(toxic) / BY_CHANCE) / -np.log(label.mean())
+    toxic = {f: n for f, n in toxic.items() if n >= enough}
+    clean = Counter(f for k in np.flatnonzero(label == 0) for f in {f for w in set(words[k]) for f in forms(w) if f in toxic})
     balance = (label == 0).sum() / (label == 1).sum()
-    enough = np.log(len(seen) / BY_CHANCE) / -np.log(label.mean())
-    strong = {f for f, (clean, toxic) in seen.items() if toxic >= enough and toxic * balance >= TOXIC_SHARE * (clean + toxic * balance)}
-    toxic_word = {w: not strong.isdisjoint(f) for w, f in known.items()}
+    strong = {f for f, n in toxic.items() if n * balance >= TOXIC_SHARE * (clean[f] + n * balance)}
+    toxic_word = {w for w, f in known.items() if not strong.isdisjoint(f)}
+    del known
     rng = np.random.default_rng(seed)
     rows, tags = [], []
     for k, ws in enumerate(words):
-        own = np.array([toxic_word[w] and label[k] == 1 for w in ws])
+        own = np.array([label[k] == 1 and w in toxic_word for w in ws], bool)
         # Stretches around toxic words, and a few others.
         begins = {max(0, int(x) - int(rng.integers(16))) for x in np.flatnonzero(own)[:8]} | {int(rng.integers(max(1, len(ws) - 15))) for _ in range(3)}
         for b in sorted(begins):
@@ -158,7 +159,7 @@ def fit(texts: pd.DataFrame, epochs: int = 25, seed: int = 5) -> ToxicityModel:
                 rows.append(ws[b : b + 16])
                 tags.append(own[b : b + 16])
     used = np.array([len(r) for r in rows])
-    features = {w: [place(f) for f in known[w]] for r in rows for w in r}
+    features = {w: [place(f) for f in forms(w)] for w in {w for r in rows for w in r}}
     index = np.zeros((len(rows), 16, 5), np.int64)
     held, gold = np.zeros((len(rows), 16, 5), bool), np.zeros((len(rows), 16))
     for k, (r, own) in enumerate(zip(rows, tags, strict=True)):
