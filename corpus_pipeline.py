@@ -1,4 +1,4 @@
-"""Prepare a text corpus for training: five filters and a mix, each stored before the next.
+"""Prepare a text corpus for training: four filters and a mix, each stored before the next.
 
 Every stage takes ``(spark, docs, data_dir)`` and returns a table; all but the
 last keep the columns of ``docs``.
