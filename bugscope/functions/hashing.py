@@ -19,8 +19,3 @@ def unit_hash(seed: int, *keys: str | Column) -> Column:
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     text = F.concat_ws("/", F.lit(str(int(seed))), *[c.cast("string") for c in cols])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(_SPAN)
-
-
-def bounded_hash(seed: int, n: Column, *keys: str | Column) -> Column:
-    """An integer in [0, n) that depends only on ``seed`` and the key values."""
-    return F.floor(unit_hash(seed, *keys) * n).cast("long")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,12 +38,6 @@ def has_value(c: str | Column) -> Column:
     return F.when(F.coalesce(_col(c), F.lit("")) == "", F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
-def collapse_to_vocabulary(c: str | Column, vocabulary: Iterable[str], other: str = "other") -> Column:
-    """Values outside ``vocabulary`` become ``other``."""
-    col = _col(c)
-    return F.when(col.isin(list(vocabulary)), col).otherwise(F.lit(other))
-
-
 def tokens(c: str | Column) -> Column:
     """Lower-cased tokens (runs of 2+ letters, digits or '_') as an array; [] for NULL."""
     return F.coalesce(F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))

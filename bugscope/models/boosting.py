@@ -20,18 +20,22 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.functions.text import tokens
 from bugscope.operators import features as FT
+from bugscope.session import run_dir
+from bugscope.sources.tables import overwrite_table
 
 # Feature boosting settings: 100 stages, rate 0.5, depth 3, no subsampling.
 FEATURE_GBT = {"maxIter": 100, "stepSize": 0.5, "maxDepth": 3, "subsamplingRate": 1.0}
 # Combiner settings: 100 stages, rate 0.1, depth 3, no subsampling.
 COMBINER_GBT = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 3, "subsamplingRate": 1.0}
+# Classes fitted side by side; further ones wait their turn.
+MAX_CONCURRENT_FITS = 8
 
 
 def argmax(values: Column) -> Column:
@@ -98,8 +102,13 @@ def fit_one_vs_rest(
     seed: int = 42,
     counts: dict[str, int] | None = None,
 ) -> OneVsRestModel:
-    """Fit one binary boosted model per class; ``df`` should have a short plan (stored or checkpointed)."""
+    """Fit one binary boosted model per class.
+
+    The rows are stored first: every boosting stage reads them, and their
+    partitions then follow their size instead of the plan they came from.
+    """
     classes = list(classes)
+    df = overwrite_table(df.select(label_col, features_col).hint("rebalance"), run_dir(df.sparkSession, "boosting-rows"))
     if counts is None:
         counts = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -111,7 +120,7 @@ def fit_one_vs_rest(
         gbt = GBTClassifier(labelCol="_y", featuresCol=features_col, seed=seed, **settings)
         return gbt.fit(data)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
         models = list(pool.map(fit, range(len(classes))))
     return OneVsRestModel(classes, models, features_col)
 
@@ -152,9 +161,14 @@ class TabularFeatures:
 
 def fit_tabular_features(train: DataFrame, min_count: int = 100) -> TabularFeatures:
     """Learn the frequent components and the component and OS token vocabularies from training rows."""
-    frequent = FT.frequent_components(train, min_count).cache()
+    frequent = overwrite_table(FT.frequent_components(train, min_count), run_dir(train.sparkSession, "frequent-components"))
     rows = FT.apply_frequent_components(train.select("id", "component_init", "op_sys_init"), frequent)
     rows = rows.withColumn("_comp_tokens", tokens("component_init")).withColumn("_os_tokens", tokens("op_sys_init"))
-    comp = CountVectorizer(inputCol="_comp_tokens", outputCol="_comp_counts", minDF=1.0).fit(rows)
-    osv = CountVectorizer(inputCol="_os_tokens", outputCol="_os_counts", minDF=1.0).fit(rows)
-    return TabularFeatures(frequent, comp, osv)
+    return TabularFeatures(frequent, _token_counter(rows, "_comp_tokens", "_comp_counts"), _token_counter(rows, "_os_tokens", "_os_counts"))
+
+
+def _token_counter(rows: DataFrame, tokens_col: str, out: str) -> CountVectorizerModel:
+    """Counts of every token seen in ``rows``; the model holds them all, so they are collected."""
+    seen = sorted(r[0] for r in rows.select(F.explode(tokens_col)).distinct().collect())
+    # A vocabulary may not be empty, and no token is.
+    return CountVectorizerModel.from_vocabulary(seen or [""], inputCol=tokens_col, outputCol=out)

@@ -40,6 +40,7 @@ from bugscope.models.boosting import (
     label_of,
 )
 from bugscope.operators import text as TX
+from bugscope.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,9 @@ def fit_text_model(spec: TextSpec, grams: DataFrame, labels: DataFrame, classes:
     """Fit vocabulary, idf and naive Bayes weights on the labelled ids' n-grams."""
     train_grams = grams.join(labels.select("id"), "id", "left_semi")
     n_docs = labels.count()
-    vocab = TX.text_vocabulary(train_grams, n_docs, spec.max_features).cache()
+    vocab = cut_lineage(TX.text_vocabulary(train_grams, n_docs, spec.max_features))
     weights = TX.tfidf(train_grams, vocab)
-    nb = TX.naive_bayes_fit(labels.select("id", "label"), weights, vocab, spec.alpha, list(classes)).cache()
+    nb = cut_lineage(TX.naive_bayes_fit(labels.select("id", "label"), weights, vocab, spec.alpha, list(classes)))
     return TextModel(spec, vocab, nb)
 
 
@@ -139,9 +140,7 @@ def fit_first_level(
     desc = fit_text_model(DESCRIPTION, desc_grams, labels, classes)
     title = fit_text_model(TITLE, title_grams, labels, classes)
     tabular = fit_tabular_features(train)
-    x = tabular.transform(train, keep=["label"]).cache()
-    boosted = fit_one_vs_rest(x, classes, feature_settings, seed=seed)
-    x.unpersist()
+    boosted = fit_one_vs_rest(tabular.transform(train, keep=["label"]), classes, feature_settings, seed=seed)
     return FirstLevel(desc, title, tabular, boosted)
 
 
@@ -198,7 +197,4 @@ class StackedModel:
 
 def fit_combiner(oof: DataFrame, classes: Sequence[str], settings: dict = COMBINER_GBT, seed: int = 42) -> OneVsRestModel:
     """Boosted trees over the stored out-of-fold probabilities."""
-    x = oof.select("id", "label", array_to_vector("probs").alias("features")).cache()
-    model = fit_one_vs_rest(x, classes, settings, seed=seed)
-    x.unpersist()
-    return model
+    return fit_one_vs_rest(oof.select("label", array_to_vector("probs").alias("features")), classes, settings, seed=seed)

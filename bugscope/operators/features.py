@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bugscope.functions.hashing import unit_hash
 from bugscope.functions.text import char_count, has_value, safe_column_name, tokens, word_count
-from bugscope.operators.joins import broadcast_if_small
 from bugscope.operators.ranking import global_row_index
 from bugscope.schemas import MODEL_INPUT_COLUMNS, PRODUCT_VOCAB, UNLABELED_PRIORITY, UNLABELED_SEVERITY, VERSION_VOCAB
 
@@ -89,7 +88,7 @@ def frequent_components(train: DataFrame, min_count: int = 100) -> DataFrame:
 
 def apply_frequent_components(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """Replace components outside the frequent list by 'unimportant'."""
-    j = rows.join(broadcast_if_small(frequent), F.col("component_init") == F.col("_frequent"), "left")
+    j = rows.join(frequent, F.col("component_init") == F.col("_frequent"), "left")
     keep = F.col("_frequent").isNotNull()
     return j.withColumn(
         "component_init", F.when(keep, F.col("component_init")).otherwise(F.lit(RARE_COMPONENT))
@@ -118,7 +117,7 @@ def category_vocabulary(train: DataFrame) -> DataFrame:
 def category_token_counts(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per row and known token of component or OS: occurrences; unknown tokens are dropped."""
     counts = category_tokens(rows).groupBy("id", "field", "token").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    return counts.join(broadcast_if_small(vocabulary), ["field", "token"], "left_semi").select("id", "field", "token", "n")
+    return counts.join(vocabulary, ["field", "token"], "left_semi").select("id", "field", "token", "n")
 
 
 def train_test_split(rows: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugscope.schemas import PRIORITY_SCALE, SEVERITY_SCALE
+from bugscope.schemas import SEVERITY_SCALE
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:
@@ -62,11 +62,6 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def scale_for(labels: Sequence[str]) -> tuple[str, ...]:
-    """The ordered scale that holds the labels (severity or priority)."""
-    return PRIORITY_SCALE if set(labels) & set(PRIORITY_SCALE) else SEVERITY_SCALE
-
-
 def off_by_one_accuracy(predictions: DataFrame, scale: Sequence[str] = SEVERITY_SCALE) -> DataFrame:
     """(n, exact, within_one) over rows whose label and prediction are both on ``scale``."""
     order = F.array(*[F.lit(v) for v in scale])

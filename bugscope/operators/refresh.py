@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.operators import lifecycle
-from bugscope.operators.joins import broadcast_if_small
 from bugscope.schemas import final_table_columns
 from bugscope.session import cut_lineage
 
@@ -79,11 +78,11 @@ def refresh_final(
     reporters (before and after) whose ``reporter_bug_cnt`` moves. The rebuilt
     rows, the new counts and the moved rows are written to the shared
     checkpoint folder, so the stored table is scanned once per output and
-    never recomputed; id sets are broadcast only behind a row check.
+    never recomputed; adaptive execution broadcasts the id sets when they are small.
     """
     cols = final_table_columns()
     cnt = "reporter_bug_cnt"
-    touched = broadcast_if_small(touched.select("id").filter(F.col("id").isNotNull()).distinct())
+    touched = cut_lineage(touched.select("id").filter(F.col("id").isNotNull()).distinct())
 
     # Rows of the touched ids, rebuilt from their own input rows; the reporter
     # count needs the reporter's other reports and is set below.
@@ -97,7 +96,7 @@ def refresh_final(
     )
 
     kept = stored.join(touched, "id", "left_anti")
-    reporters = broadcast_if_small(
+    reporters = (
         stored.join(touched, "id", "left_semi")
         .select("reporter")
         .unionByName(rebuilt.select("reporter"))
@@ -123,7 +122,7 @@ def refresh_final(
         *[F.coalesce(F.col("_new_cnt"), F.lit(0)).cast("long").alias(c) if c == cnt else F.col(c) for c in cols]
     )
     final = (
-        kept.join(broadcast_if_small(moved.select("id")), "id", "left_anti")
+        kept.join(moved.select("id"), "id", "left_anti")
         .unionByName(moved)
         .unionByName(new_rows)
         .select(*cols)

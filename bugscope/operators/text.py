@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from bugscope.functions.text import TOKEN_PATTERN
-from bugscope.operators.joins import broadcast_if_small
 
 # Smallest smoothing accepted (an alpha of 0 would take the log of zero).
 MIN_ALPHA = 1e-10
@@ -79,7 +78,8 @@ def text_vocabulary(ngrams: DataFrame, n_docs: int, max_features: int) -> DataFr
 
 def tfidf(ngrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(id, term, weight): count x idf over the vocabulary, scaled to unit length per report."""
-    v = broadcast_if_small(vocabulary.select("term", "idf"))
+    # At most max_features terms.
+    v = F.broadcast(vocabulary.select("term", "idf"))
     raw = ngrams.join(v, "term").select("id", "term", (F.col("n") * F.col("idf")).alias("w"))
     norms = raw.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return raw.join(norms, "id").select("id", "term", (F.col("w") / F.col("norm")).alias("weight"))
@@ -134,7 +134,7 @@ def naive_bayes_log_scores(model: DataFrame, ids: DataFrame, weights: DataFrame)
     )
     priors = model.groupBy("label").agg(F.first("log_prior").alias("lp")).collect()
     prior = {r["label"]: r["lp"] for r in priors}
-    contrib = weights.join(broadcast_if_small(theta), "term").groupBy("id").agg(
+    contrib = weights.join(F.broadcast(theta), "term").groupBy("id").agg(
         *[F.sum(F.col("weight") * F.col(f"t{i}")).alias(f"s{i}") for i in range(len(classes))]
     )
     scored = ids.select("id").distinct().join(contrib, "id", "left")
@@ -183,8 +183,8 @@ def naive_bayes_score(model: DataFrame, ids: DataFrame, weights: DataFrame) -> D
 
 
 def unit_vectors(weights: DataFrame) -> DataFrame:
-    """(id, vec) with each report's TF-IDF weights as a term -> weight map."""
-    return weights.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vec"))
+    """(id, vec) with each report's TF-IDF weights as a term -> weight map, in term order so that sums over it repeat exactly."""
+    return weights.groupBy("id").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight")))).alias("vec"))
 
 
 def _make_sparse_dot():

@@ -5,7 +5,7 @@ product (``firefox`` by default). Each positive gets seven random partners
 from the product's pool as negatives. Positives are split 80/20 by an id
 hash; the negatives follow their positive. The classifier and its
 vocabulary are stored under the warehouse folder, and the scoring jobs read
-them back (training first when none is stored in this process).
+them back (training first when none is stored).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from bugscope.operators import duplicates as DP
 from bugscope.operators.near_duplicates import near_duplicate_pairs
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import DUPLICATE_EVAL
+from bugscope.session import cut_lineage
 from bugscope.sources.tables import append_rows, is_complete, overwrite_table, set_complete, table_exists
 
 PRODUCT = DP.DEFAULT_PRODUCT
@@ -113,11 +114,11 @@ def labeled_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features of every labelled pair, under the training share's vocabulary."""
+    """The five features of every labelled pair, under the vocabulary of all query-side descriptions."""
     final = _final(spark, data_dir)
     pairs = labeled_pair_ids(spark, data_dir)
     vocab = overwrite_table(
-        DP.pair_vocabulary(final, pairs.filter(~F.col("test")).select("id")), Workspace(spark, data_dir).path("pair_vocabulary")
+        DP.pair_vocabulary(final, pairs.select("id")), Workspace(spark, data_dir).path("pair_vocabulary")
     )
     ids = pairs.select("id").unionByName(pairs.select(F.col("duplicate_of_id").alias("id")))
     feats = DP.pair_features(DP.comparison_sides(pairs, final), DP.report_vectors(final, ids, vocab))
@@ -170,7 +171,8 @@ def _scored_test_candidates(spark: SparkSession, data_dir: str, truth: DataFrame
         F.col("id").alias("query_id"), F.col("product_init").alias("product"), F.col("opening").alias("t")
     )
     pairs = DP.open_candidates(final, queries).select(F.col("query_id").alias("id"), F.col("id").alias("duplicate_of_id"))
-    return duplicate_model(spark, data_dir).score(pairs, final)
+    # Read twice by the ranking, so scored once and stored.
+    return cut_lineage(duplicate_model(spark, data_dir).score(pairs, final))
 
 
 def true_duplicate_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +192,10 @@ def evaluate_duplicate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DP.recall_at_k(evaluate_duplicate_ranking(spark, data_dir))
+    """Recall of the last stored ranking evaluation; evaluates only when there is none."""
+    ws = Workspace(spark, data_dir)
+    last = ws.stored("duplicate_eval_run") if ws.has("duplicate_eval_run") else evaluate_duplicate_ranking(spark, data_dir)
+    return DP.recall_at_k(last)
 
 
 def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:

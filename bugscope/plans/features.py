@@ -9,15 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bugscope.models.stacking import DESCRIPTION, TextModel
 from bugscope.operators import features as FT
 from bugscope.operators import text as TX
 from bugscope.plans.workspace import Workspace
 from bugscope.session import cut_lineage
-
-DESC_FEATURES = 30000
-TITLE_FEATURES = 10000
-DESC_ALPHA = 1e-9
-TITLE_ALPHA = 1.0
+from bugscope.sources.tables import overwrite_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +38,10 @@ def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_rare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold rare components together; the list of frequent ones is stored with the models."""
     feats = FT.report_features(_inputs(spark, data_dir))
-    return FT.collapse_rare(feats, feats).select("id", "component_init")
+    frequent = overwrite_table(FT.frequent_components(feats), Workspace(spark, data_dir).path("models", "frequent_components"))
+    return FT.apply_frequent_components(feats, frequent).select("id", "component_init")
 
 
 def category_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,36 +64,44 @@ def text_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.text_ngrams(Workspace(spark, data_dir).final(), "desc_init", 3)
 
 
-def _severity_text(spark: SparkSession, data_dir: str):
-    labeled = FT.severity_labeled(_inputs(spark, data_dir))
+def _severity_text(spark: SparkSession, data_dir: str, every_report: bool = False):
+    """Training and held-out severity rows, description n-grams, and the vocabulary of the training share."""
+    inputs = _inputs(spark, data_dir)
+    labeled = FT.severity_labeled(inputs)
     train, test = FT.split_rows(labeled)
-    # Tokenise once: the n-grams feed the vocabulary, both TF-IDF passes and the
-    # size checks, so they and the vocabulary are stored in the shared folder.
-    grams = cut_lineage(TX.text_ngrams(labeled, "desc_init", 3))
+    # Tokenise once: the n-grams feed the vocabulary and the TF-IDF passes, so
+    # they and the vocabulary are stored in the shared folder.
+    grams = cut_lineage(TX.text_ngrams(inputs if every_report else labeled, DESCRIPTION.field, DESCRIPTION.n_max))
     train_grams = grams.join(train.select("id"), "id", "left_semi")
-    vocab = cut_lineage(TX.text_vocabulary(train_grams, train.count(), DESC_FEATURES))
-    return labeled, train, test, grams, vocab
+    vocab = cut_lineage(TX.text_vocabulary(train_grams, train.count(), DESCRIPTION.max_features))
+    return train, test, grams, vocab
 
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _severity_text(spark, data_dir)[4]
+    return _severity_text(spark, data_dir)[3]
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, grams, vocab = _severity_text(spark, data_dir)
+    """Description weights of every final-table report under the severity model's vocabulary."""
+    _, _, grams, vocab = _severity_text(spark, data_dir, every_report=True)
     return TX.tfidf(grams, vocab)
 
 
-def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train, _, grams, vocab = _severity_text(spark, data_dir)
+def _description_model(spark: SparkSession, data_dir: str) -> tuple[TextModel, DataFrame, DataFrame]:
+    """The severity model of descriptions, fitted and saved, with the held-out rows and all n-grams."""
+    train, test, grams, vocab = _severity_text(spark, data_dir)
     weights = TX.tfidf(grams.join(train.select("id"), "id", "left_semi"), vocab)
     labels = train.select("id", train["severity_final"].alias("label"))
-    return TX.naive_bayes_fit(labels, weights, vocab, DESC_ALPHA)
+    path = Workspace(spark, data_dir).path("models", "severity_description")
+    TextModel(DESCRIPTION, vocab, TX.naive_bayes_fit(labels, weights, vocab, DESCRIPTION.alpha)).save(path)
+    return TextModel.load(spark, DESCRIPTION, path), test, grams
+
+
+def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _description_model(spark, data_dir)[0].weights
 
 
 def naive_bayes_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train, test, grams, vocab = _severity_text(spark, data_dir)
-    weights = TX.tfidf(grams, vocab)
-    labels = train.select("id", train["severity_final"].alias("label"))
-    model = TX.naive_bayes_fit(labels, weights.join(train.select("id"), "id", "left_semi"), vocab, DESC_ALPHA)
-    return TX.naive_bayes_score(model, test.select("id"), weights.join(test.select("id"), "id", "left_semi"))
+    model, test, grams = _description_model(spark, data_dir)
+    weights = TX.tfidf(grams.join(test.select("id"), "id", "left_semi"), model.vocabulary)
+    return TX.naive_bayes_score(model.weights, test.select("id"), weights)

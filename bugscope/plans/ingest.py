@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.plans.workspace import Workspace
-from bugscope.session import run_dir
 from bugscope.sources import responses as R
-from bugscope.sources.tables import table_exists
+from bugscope.sources.tables import overwrite_table, table_exists
 
 
 def _stored_rows(spark: SparkSession, store: str, schema: str) -> DataFrame:
@@ -64,11 +63,19 @@ def load_duplicate_links(final: DataFrame, links: DataFrame, responses: DataFram
 
 
 def parse_first_comment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.parse_first_comment(Workspace(spark, data_dir).table("api_responses"))
+    """Parsed comment answers; the unusable ones are also kept in a table of their own, with the reason."""
+    ws = Workspace(spark, data_dir)
+    parsed = R.parse_first_comment(ws.table("api_responses"))
+    overwrite_table(parsed.filter(F.col("reason").isNotNull()).select("request_id", "id", "reason"), ws.path("rejected", "comments"))
+    return parsed
 
 
 def parse_duplicate_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.parse_duplicate_link(Workspace(spark, data_dir).table("api_responses"))
+    """Parsed duplicate links; unusable answers are kept in a table of their own, with the reason."""
+    ws = Workspace(spark, data_dir)
+    answers = ws.table("api_responses")
+    overwrite_table(R.rejection_reason_of_link(answers).select("request_id", "id", "reason"), ws.path("rejected", "dupe_of"))
+    return R.parse_duplicate_link(answers)
 
 
 def pending_descriptions(spark: SparkSession, data_dir: str, deny: Iterable[int] = (), limit: int | None = None) -> DataFrame:
@@ -92,14 +99,14 @@ def request_url(
 
 
 def enrich_descriptions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Resumable load of first comments from stored answers (a fresh store unless one is given)."""
+    """Resumable load of first comments from stored answers; goes on where the last load into the same store ended."""
     ws = Workspace(spark, data_dir)
-    store = store or run_dir(spark, "descriptions-load")
+    store = store or ws.path("loads", "descriptions")
     return load_descriptions(ws.table("reports"), ws.table("descriptions"), ws.table("api_responses"), store)
 
 
 def enrich_duplicate_links(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Resumable load of duplicate links from stored answers (a fresh store unless one is given)."""
+    """Resumable load of duplicate links from stored answers; goes on where the last load into the same store ended."""
     ws = Workspace(spark, data_dir)
-    store = store or run_dir(spark, "links-load")
+    store = store or ws.path("loads", "dupe_links")
     return load_duplicate_links(ws.final(), ws.table("dupe_links"), ws.table("api_responses"), store)

@@ -5,10 +5,6 @@ Rows are final-table reports with a real label (severity other than
 held out by an id hash. The stacked model is trained on the rest, saved under
 the warehouse folder, and scores the held-out rows; the classification
 report of those predictions is stored beside the model.
-
-The jobs use 20 boosting stages per class for the first-level feature model
-and for the combiner (the library default is the reference's 100); the other
-settings are as in the library.
 """
 
 from __future__ import annotations
@@ -21,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.models import stacking as ST
-from bugscope.models.boosting import fit_one_vs_rest, fit_tabular_features, label_of
+from bugscope.models.boosting import FEATURE_GBT, fit_one_vs_rest, fit_tabular_features, label_of
 from bugscope.models.pairs import DuplicateModel
 from bugscope.operators import features as FT
 from bugscope.operators import metrics as MT
 from bugscope.operators import text as TX
 from bugscope.plans import duplicates as DJ
 from bugscope.plans.workspace import Workspace
+from bugscope.schemas import PRIORITY_SCALE
+from bugscope.session import cut_lineage
 from bugscope.sources.tables import is_complete, overwrite_table, set_complete, table_exists
 
-FEATURE_SETTINGS = {"maxIter": 20, "stepSize": 0.5, "maxDepth": 3, "subsamplingRate": 1.0}
-COMBINER_SETTINGS = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 3, "subsamplingRate": 1.0}
 TARGETS = ("severity", "priority")
 SEED = 42
 
@@ -82,7 +78,7 @@ class _Training:
     def out_of_fold(self) -> DataFrame:
         def build():
             return ST.out_of_fold_probabilities(
-                self.train, self.folds(), self.classes, self.desc_grams, self.title_grams, FEATURE_SETTINGS, SEED
+                self.train, self.folds(), self.classes, self.desc_grams, self.title_grams, seed=SEED
             )
 
         return _once(self.spark, self.ws.path(f"{self.target}_oof"), build)
@@ -97,23 +93,21 @@ def stacked_model(spark: SparkSession, data_dir: str, target: str, retrain: bool
     set_complete(spark, path, False)
     tr = _Training(spark, data_dir, target)
     oof = tr.out_of_fold()
-    combiner = ST.fit_combiner(oof, tr.classes, COMBINER_SETTINGS, SEED)
-    first = ST.fit_first_level(tr.train, tr.classes, tr.desc_grams, tr.title_grams, FEATURE_SETTINGS, SEED)
+    combiner = ST.fit_combiner(oof, tr.classes, seed=SEED)
+    first = ST.fit_first_level(tr.train, tr.classes, tr.desc_grams, tr.title_grams, seed=SEED)
     ST.StackedModel(tr.classes, first, combiner).save(spark, path)
     set_complete(spark, path, True)
     return ST.StackedModel.load(spark, path)
 
 
-def _train(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    model = stacked_model(spark, data_dir, target, retrain=True)
+def _train(spark: SparkSession, data_dir: str, target: str, retrain: bool = True) -> DataFrame:
+    model = stacked_model(spark, data_dir, target, retrain)
     tr = _Training(spark, data_dir, target)
     scored = model.predict(tr.test)
     out = tr.test.select("id", "label").join(scored, "id").select("id", "label", "prediction", "probability")
     ws = Workspace(spark, data_dir)
-    stored = overwrite_table(out, ws.path(f"{target}_heldout"))
-    overwrite_table(MT.classification_report(stored), ws.path(f"{target}_report"))
-    with _LOCK:
-        _DONE.add(ws.path(f"{target}_heldout"))
+    stored = overwrite_table(out, ws.path("models", f"{target}_heldout"))
+    overwrite_table(MT.classification_report(stored), ws.path("models", f"{target}_report"))
     return stored
 
 
@@ -128,31 +122,46 @@ def train_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heldout_predictions(spark: SparkSession, data_dir: str, target: str = "severity") -> DataFrame:
-    path = Workspace(spark, data_dir).path(f"{target}_heldout")
-    with _LOCK:
-        ready = path in _DONE and table_exists(spark, path)
-    return spark.read.parquet(path) if ready else _train(spark, data_dir, target)
+    """The stored model's held-out predictions; trains only when there is no whole model."""
+    ws = Workspace(spark, data_dir)
+    path = ws.path("models", f"{target}_heldout")
+    if is_complete(spark, ws.path("models", target)) and table_exists(spark, path):
+        return spark.read.parquet(path)
+    return _train(spark, data_dir, target, retrain=False)
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MT.classification_report(heldout_predictions(spark, data_dir, "severity"))
+def classification_report(spark: SparkSession, data_dir: str, target: str = "severity") -> DataFrame:
+    return MT.classification_report(heldout_predictions(spark, data_dir, target))
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MT.accuracy(heldout_predictions(spark, data_dir, "severity"))
+def accuracy(spark: SparkSession, data_dir: str, target: str = "severity") -> DataFrame:
+    return MT.accuracy(heldout_predictions(spark, data_dir, target))
 
 
 def off_by_one_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.off_by_one_accuracy(heldout_predictions(spark, data_dir, "severity"))
 
 
+def priority_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the priority model per class on its held-out reports."""
+    return classification_report(spark, data_dir, "priority")
+
+
+def priority_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out reports whose priority is predicted exactly."""
+    return accuracy(spark, data_dir, "priority")
+
+
+def priority_off_by_one_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out reports whose predicted priority is at most one step off."""
+    return MT.off_by_one_accuracy(heldout_predictions(spark, data_dir, "priority"), PRIORITY_SCALE)
+
+
 def feature_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabular boosted model of severity fitted on the training share; scores every labelled row."""
     tr = _Training(spark, data_dir, "severity")
     tab = fit_tabular_features(tr.train)
-    x = tab.transform(tr.train, keep=["label"]).cache()
-    model = fit_one_vs_rest(x, tr.classes, FEATURE_SETTINGS, seed=SEED)
-    x.unpersist()
+    model = fit_one_vs_rest(tab.transform(tr.train, keep=["label"]), tr.classes, FEATURE_GBT, seed=SEED)
     scored = model.probabilities(tab.transform(tr.rows), "probabilities")
     return scored.select("id", "probabilities", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
 
@@ -233,11 +242,11 @@ def grid_text(spark: SparkSession, data_dir: str, field: str = "desc_init", targ
     truth = tr.test.select("id", "label")
     rows = []
     for m in GRID_MAX_FEATURES:
-        vocab = TX.text_vocabulary(train_grams, n_docs, m).cache()
-        w_train = TX.tfidf(train_grams, vocab).cache()
-        w_test = TX.tfidf(test_grams, vocab).cache()
+        vocab = cut_lineage(TX.text_vocabulary(train_grams, n_docs, m))
+        w_train = cut_lineage(TX.tfidf(train_grams, vocab))
+        w_test = cut_lineage(TX.tfidf(test_grams, vocab))
         for a in GRID_ALPHAS:
-            nb = TX.naive_bayes_fit(labels, w_train, vocab, a, tr.classes)
+            nb = cut_lineage(TX.naive_bayes_fit(labels, w_train, vocab, a, tr.classes))
             probs, _ = TX.naive_bayes_probabilities(nb, test_ids, w_test)
             acc = MT.accuracy(truth.join(probs.select("id", "prediction"), "id"))
             rows.append(acc.select(F.lit(field).alias("field"), F.lit(m).alias("max_features"), F.lit(float(max(a, TX.MIN_ALPHA))).alias("alpha"), "accuracy"))
@@ -256,8 +265,8 @@ def grid_features(spark: SparkSession, data_dir: str, target: str = "severity")
     """Held-out accuracy of the tabular boosted model for every tree count and subsample rate."""
     tr = _Training(spark, data_dir, target)
     tab = fit_tabular_features(tr.train)
-    x = tab.transform(tr.train, keep=["label"]).cache()
-    x_test = tab.transform(tr.test, keep=["label"]).cache()
+    x = cut_lineage(tab.transform(tr.train, keep=["label"]))
+    x_test = cut_lineage(tab.transform(tr.test, keep=["label"]))
     points = [(t, s) for t in GRID_TREES for s in GRID_SUBSAMPLE]
 
     def one(point):

@@ -134,8 +134,6 @@ TABLES = {
 }
 
 # Columns that describe one side of a report pair.
-PAIR_ATTRS = ("short_desc_init", "desc_init", "product_init", "component_init", "reporter", "op_sys_init")
-
 # Creation-time model inputs and the two labels.
 MODEL_INPUT_COLUMNS = (
     "id",

@@ -52,16 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.removeprefix("file:")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        return default
-    return checkpoint_root(spark)
-
-
 def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables and models derived from one input folder."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -27,10 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Parquet table."""
     jvm = spark.sparkContext._jvm
@@ -64,15 +60,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a derived table; an absent table reads as empty when its schema is known."""
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    if name is None:
-        raise FileNotFoundError(path)
-    return spark.createDataFrame([], TABLES[name])
-
-
 def create_tables(spark: SparkSession, warehouse: str, names: Sequence[str] = ("reports", "history", "descriptions", "duplicates", "duplicate_eval")) -> DataFrame:
     """Create typed empty tables under ``warehouse``; existing tables are left untouched.
 
