@@ -81,7 +81,10 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, the embedding rows that it uses and their shares; at most ``ROWS`` of them however long it is."""
+    """Per text, the embedding rows that it uses and their shares; at most ``ROWS`` of them however long it is.
+
+    Both take two bytes each, as the sample that a model is fitted on sits in one process.
+    """
     for batch in batches:
         data, offsets = words.text_bytes(batch.column(1))
         rows, shares = [], []
@@ -91,8 +94,8 @@ def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for own, _ in subwords(part[low:high], np.array([0, high - low])):
                     counts += np.bincount(own, minlength=ROWS)
                 used = np.flatnonzero(counts)
-                rows.append(used.astype(np.int32).tobytes())
-                shares.append((counts[used] / max(counts.sum(), 1)).astype(np.float32).tobytes())
+                rows.append(used.astype(np.uint16).tobytes())
+                shares.append((counts[used] / max(counts.sum(), 1)).astype(np.float16).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), pa.array(shares, pa.binary())], ["label", "rows", "shares"])
 
 
@@ -104,8 +107,8 @@ def fit(texts: pd.DataFrame, epochs: int = 12, rate: float = 40.0, seed: int = 3
         return LanguageModel([], np.zeros((0, ROWS), np.float32), np.zeros(0))
     rng = np.random.default_rng(seed)
     label = texts.label.map({x: k for k, x in enumerate(languages)}).to_numpy()
-    rows = [np.frombuffer(x, np.int32) for x in texts.rows]
-    shares = [np.frombuffer(x, np.float32) for x in texts.shares]
+    rows = [np.frombuffer(x, np.uint16) for x in texts.rows]
+    shares = [np.frombuffer(x, np.float16) for x in texts.shares]
     table = rng.normal(0, 0.1, (ROWS, EMBEDDING)).astype(np.float32)
     layer, bias = np.zeros((EMBEDDING, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     order = rng.permutation(len(texts))
@@ -114,16 +117,17 @@ def fit(texts: pd.DataFrame, epochs: int = 12, rate: float = 40.0, seed: int = 3
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for k in rng.permutation(fitted):
-            mean = shares[k] @ table[rows[k]]
+            share = shares[k].astype(np.float32)
+            mean = share @ table[rows[k]]
             wrong = softmax((mean @ layer + bias)[None])[0]
             wrong[label[k]] -= 1
             back = layer @ wrong
             layer -= 0.01 * step * np.outer(mean, wrong)
             bias -= 0.0001 * step * wrong
-            table[rows[k]] -= step * shares[k][:, None] * back
+            table[rows[k]] -= step * share[:, None] * back
     model = LanguageModel(languages, np.ascontiguousarray((table @ layer).T), bias)
     if len(kept):
-        logits = np.array([shares[k] @ model.scores[:, rows[k]].T for k in kept]) + bias
+        logits = np.array([shares[k].astype(np.float32) @ model.scores[:, rows[k]].T for k in kept]) + bias
         calibrate(model, logits, label[kept])
     return model
 

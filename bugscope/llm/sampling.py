@@ -14,7 +14,8 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, key: Column, se
     rows = rows.filter(F.col(label).isNotNull())
     shares = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("_share"))
     place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return rows.join(shares, F.col(label) == F.col("_label")).filter(place < F.col("_share")).drop("_label", "_share")
+    # One row per label, of which a classifier holds far more than this in memory.
+    return rows.join(F.broadcast(shares), F.col(label) == F.col("_label")).filter(place < F.col("_share")).drop("_label", "_share")
 
 
 def held_out(key: Column) -> Column:
