@@ -15,8 +15,8 @@ from bugscope.llm.storage import corpus_table, stored
 
 #: A line on at least this many sites is boilerplate.
 SITES = 4
-#: Shorter lines repeat by chance.
-LEAST_CHARS = 20
+#: Shorter lines repeat by chance, so they need more sites: twice as many at half this length.
+FULL_CHARS = 20
 #: log2 of the sketch's registers; its relative error is about 1.04 / sqrt(2 ** LG_REGISTERS).
 LG_REGISTERS = 8
 #: Estimates within this share of the threshold are counted exactly: four standard errors.
@@ -27,10 +27,22 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"(?U)\S")
+
+
+def _needed(line: Column, sites: int) -> Column:
+    """Sites from which a line that is not blank counts as boilerplate."""
+    return F.greatest(F.lit(sites), F.ceil(F.lit(sites * FULL_CHARS) / F.length(F.trim(line))))
+
+
 def boilerplate_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", sites: int = SITES
 ) -> DataFrame:
-    """Rows (line, spread, keeper) of lines found on at least ``sites`` distinct sites.
+    """Rows (line, spread, keeper) of lines found on at least ``sites`` distinct sites, or more if they are short.
+
+    A line of fewer than ``FULL_CHARS`` characters needs as many times more sites as it is shorter. Blank lines
+    are layout and never count.
 
     ``line`` is the hash of the trimmed line, ``spread`` its number of sites (estimated where it is clear) and
     ``keeper`` the smallest document id that holds it. NULL sites count for nothing.
@@ -38,18 +50,20 @@ def boilerplate_lines(
     lines = docs.filter(F.col(site_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(site_col).alias("site"), F.explode(F.split(text_col, "\n")).alias("line")
     )
-    lines = lines.filter(F.length(F.trim("line")) >= LEAST_CHARS).select("doc_id", "site", _key(F.col("line")).alias("line"))
+    lines = lines.filter(~_is_blank(F.col("line"))).select(
+        "doc_id", "site", _key(F.col("line")).alias("line"), _needed(F.col("line"), sites).alias("needed")
+    )
     # A line cannot be on more sites than it has occurrences, which spares most lines a sketch.
-    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("keeper")).filter(F.col("n") >= sites)
-    often = stored(often.select("line", "keeper"), "frequent-lines")
-    held = stored(lines.join(often, "line").select("line", "site", "keeper"), "line-sites")
-    sketches = held.groupBy("line", "keeper").agg(F.hll_sketch_agg("site", LG_REGISTERS).alias("sketch"))
-    estimated = stored(sketches.select("line", "keeper", F.hll_sketch_estimate("sketch").alias("spread")), "line-spread")
-    near = estimated.filter(F.abs(F.col("spread") - sites) <= F.greatest(F.lit(1.0), F.lit(MARGIN * sites)))
-    exact = held.join(near.select("line"), "line").select("line", "keeper", "site").distinct()
-    exact = exact.groupBy("line", "keeper").agg(F.count(F.lit(1)).alias("spread"))
-    clear = estimated.filter(F.abs(F.col("spread") - sites) > F.greatest(F.lit(1.0), F.lit(MARGIN * sites)))
-    return clear.unionByName(exact).filter(F.col("spread") >= sites)
+    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("keeper"), F.min("needed").alias("needed"))
+    often = stored(often.filter(F.col("n") >= F.col("needed")).select("line", "keeper", "needed"), "frequent-lines")
+    held = stored(lines.select("line", "site").join(often, "line"), "line-sites")
+    sketches = held.groupBy("line", "keeper", "needed").agg(F.hll_sketch_agg("site", LG_REGISTERS).alias("sketch"))
+    estimated = stored(sketches.select("line", "keeper", "needed", F.hll_sketch_estimate("sketch").alias("spread")), "line-spread")
+    is_near = F.abs(F.col("spread") - F.col("needed")) <= F.greatest(F.lit(1.0), MARGIN * F.col("needed"))
+    exact = held.join(estimated.filter(is_near).select("line"), "line").select("line", "keeper", "needed", "site").distinct()
+    exact = exact.groupBy("line", "keeper", "needed").agg(F.count(F.lit(1)).alias("spread"))
+    found = estimated.filter(~is_near).unionByName(exact).filter(F.col("spread") >= F.col("needed"))
+    return found.select("line", "spread", "keeper")
 
 
 def remove_boilerplate(
@@ -64,7 +78,7 @@ def remove_boilerplate(
     """
     common = stored(boilerplate_lines(docs, id_col, text_col, site_col, sites).select("line", "keeper"), "boilerplate")
     held = docs.select(F.col(id_col).alias("of"), F.explode(F.split(text_col, "\n")).alias("line"))
-    held = held.filter(F.col("of").isNotNull() & (F.length(F.trim("line")) >= LEAST_CHARS)).select("of", _key(F.col("line")).alias("line"))
+    held = held.filter(F.col("of").isNotNull() & ~_is_blank(F.col("line"))).select("of", _key(F.col("line")).alias("line"))
     cut = held.join(common, "line").filter(~F.col("of").eqNullSafe(F.col("keeper"))).groupBy("of").agg(F.collect_set("line").alias("cut_lines"))
     marked = docs.join(stored(cut, "lines-to-cut"), F.col(id_col) == F.col("of"), "left")
     lines = F.split(text_col, "\n")
