@@ -1,6 +1,6 @@
 """Find benchmark items that leaked into documents, copied or edited.
 
-Each item's rare word trigrams are seeds. Where a document holds a seed, the
+Each item's word trigrams are seeds. Where a document holds a seed, the
 stretch around it is aligned with the item by the Smith-Waterman method, which
 scores inserted, dropped and replaced words. Items go out to the tasks in
 blocks of bounded size, and every block meets all documents.
@@ -21,8 +21,6 @@ from bugscope.llm.storage import corpus_table
 #: Words of the items in one block.
 BLOCK_WORDS = 2_000_000
 SEED_WORDS = 3
-#: Share of an item's seeds that are used, rarest first.
-RARE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
 #: Alignment score, as a share of a perfect copy's, from which an item counts as leaked.
 LEAKED = 0.6
@@ -61,39 +59,15 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[
         yield ids, texts
 
 
-def word_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each word of the sorted ``vocabulary`` occurs in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            for _, part, at in words.pieces(*words.text_bytes(batch.column(0))):
-                hashes, _ = text_words(part, at)
-                place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                total += np.bincount(place[vocabulary[place] == hashes], minlength=len(vocabulary))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "n"])
-
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(vocabulary), np.int64)
-    out[counts.word.to_numpy(np.int64)] = counts.n.to_numpy(np.int64)
-    return out
-
-
 class Seeds:
-    """The rare trigrams of a block of items, for lookup by hash."""
+    """All trigrams of a block of items, for lookup by hash. An edited copy may have lost any of them, rare ones first."""
 
-    def __init__(self, ids: list[int], texts: list[np.ndarray], vocabulary: np.ndarray, frequency: np.ndarray):
+    def __init__(self, ids: list[int], texts: list[np.ndarray]):
         self.ids, self.texts = np.array(ids), texts
-        found = []
-        for item, hashes in enumerate(texts):
-            seeds = seed_hashes(hashes)
-            if len(seeds):
-                rarity = np.log1p(frequency[np.searchsorted(vocabulary, hashes)])
-                weight = np.convolve(rarity, np.ones(SEED_WORDS), "valid")
-                best = np.argsort(weight, kind="stable")[: max(1, int(np.ceil(len(seeds) * RARE)))]
-                found.append((seeds[best], np.full(len(best), item), best))
-        self.hashes, self.item, self.place = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64),) * 3
+        found = [seed_hashes(hashes) for hashes in texts]
+        counts = [len(seeds) for seeds in found]
+        self.hashes, self.item = np.concatenate(found), np.repeat(np.arange(len(texts)), counts)
+        self.place = np.concatenate([np.arange(n) for n in counts])
         order = np.argsort(self.hashes, kind="stable")
         self.hashes, self.item, self.place = self.hashes[order], self.item[order], self.place[order]
 
@@ -174,16 +148,15 @@ def find_leaks(
     """Rows (doc_id, item_id, score, first_word, last_word), one per document and item that leaked into it.
 
     ``score`` is 1 for an exact copy, whatever its punctuation and case; words are counted from 0 without
-    punctuation. NULL and empty texts and items match nothing. Items shorter than three words have no seed and are not looked for.
+    punctuation. NULL and empty texts and items match nothing. Items shorter than three words have no seed and are not looked for,
+    nor are copies that keep no three words of the item in a row.
     Repeated rows of ``docs`` give repeated rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = spark.createDataFrame([], RESULT)
     for ids, hashes in item_blocks(items, item_col, item_text_col):
-        vocabulary = np.unique(np.concatenate(hashes))
-        seeds = Seeds(ids, hashes, vocabulary, word_frequencies(texts.select("text"), vocabulary))
-        found = found.unionByName(texts.mapInArrow(_searcher(seeds), RESULT))
+        found = found.unionByName(texts.mapInArrow(_searcher(Seeds(ids, hashes)), RESULT))
     return found
 
 
