@@ -24,7 +24,7 @@ from bugscope.llm.storage import corpus_table
 
 #: Training texts of each label.
 PER_LABEL = 2_500
-#: Words of a text are tagged in stretches of this many.
+#: Words of a text are tagged in stretches of this many; messages pass from one to the next, so results do not depend on it.
 STRETCH = 64
 FEATURES = 1 << 18
 #: A form labels words if this share of the texts that hold it is toxic, by weight of the two labels.
@@ -50,24 +50,31 @@ def place(form: str) -> int:
     return (h ^ h >> 15) & (FEATURES - 1)
 
 
-def marginals(odds: np.ndarray, used: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def potentials(odds: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of both labels of each word, and of passing from one label to the next."""
+    return np.stack([np.exp(-np.maximum(odds, 0)), np.exp(np.minimum(odds, 0))], axis=2), np.exp(move - move.max())
+
+
+def marginals(
+    odds: np.ndarray, used: np.ndarray, move: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Probability of a toxic label for each word of each row, expected label changes, and log partition sums.
 
     ``odds`` holds the weight of the toxic label per word, ``used`` the words in each row
-    and ``move`` the weights of passing from one label to the next.
+    and ``move`` the weights of passing from one label to the next. ``before`` and ``after`` are
+    what the words around a row say of the labels of its first and last word.
     """
     rows, length = odds.shape
-    step = np.exp(move - move.max())
-    local = np.stack([np.exp(-np.maximum(odds, 0)), np.exp(np.minimum(odds, 0))], axis=2)
+    local, step = potentials(odds, move)
     live = np.arange(length) < used[:, None]
     forward, scale = np.zeros((length, rows, 2)), np.ones((length, rows))
-    state = local[:, 0].copy()
+    state = local[:, 0] * before
     for t in range(length):
         if t:
             state = np.where(live[:, t, None], (forward[t - 1] @ step) * local[:, t], forward[t - 1])
         scale[t] = state.sum(axis=1)
         forward[t] = state / scale[t][:, None]
-    backward, both = np.ones((rows, 2)), np.zeros((2, 2))
+    backward, both = np.ones((rows, 2)) * after, np.zeros((2, 2))
     toxic = np.zeros((rows, length))
     for t in range(length - 1, -1, -1):
         p = forward[t] * backward
@@ -82,6 +89,36 @@ def marginals(odds: np.ndarray, used: np.ndarray, move: np.ndarray) -> tuple[np.
     return np.where(live, toxic, 0), both, np.log(scale).sum(axis=0)
 
 
+def messages(odds: np.ndarray, begin: np.ndarray, used: np.ndarray, number: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each stretch of a text say of the labels of its first and last word.
+
+    Stretches stand in order, ``number`` counting from 0 in each text; they have ``used`` words from ``begin`` in ``odds``.
+    """
+    before, after = np.ones((len(begin), 2)), np.ones((len(begin), 2))
+    order = np.argsort(number, kind="stable")
+    levels = np.split(order, np.cumsum(np.bincount(number))[:-1]) if len(number) else []
+    if len(levels) < 2:
+        return before, after
+    # Each stretch as one matrix, from the label of its first word to that of its last.
+    chain = np.zeros((len(begin), 2, 2))
+    long = np.flatnonzero((number > 0) | (np.append(number[1:], 0) > 0))
+    for at in range(0, len(long), 4096):
+        part = long[at : at + 4096]
+        local, step = potentials(odds[np.minimum(begin[part, None] + np.arange(STRETCH), len(odds) - 1)], move)
+        whole = local[:, 0, None, :] * np.eye(2)
+        for t in range(1, STRETCH):
+            longer = (whole.reshape(-1, 2) @ step).reshape(-1, 2, 2) * local[:, t, None, :]
+            whole = np.where((t < used[part])[:, None, None], longer / longer.sum(axis=(1, 2), keepdims=True), whole)
+        chain[part] = whole
+    for level in levels[1:]:
+        told = np.einsum("ri,rij->rj", before[level - 1], chain[level - 1]) @ step
+        before[level] = told / told.sum(axis=1, keepdims=True)
+    for level in levels[:0:-1]:
+        told = np.einsum("rij,rj->ri", chain[level], after[level]) @ step.T
+        after[level - 1] = told / told.sum(axis=1, keepdims=True)
+    return before, after
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -117,11 +154,12 @@ def tag(model: ToxicityModel, weights: WordWeights, texts: list[bytes]) -> tuple
     number = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
     begin = (np.cumsum(counts) - counts)[text] + number * STRETCH
     used = np.minimum(STRETCH, counts[text] - number * STRETCH)
+    before, after = messages(odds, begin, used, number, model.move)
     evidence, found = np.full(len(texts), -15.0), [np.zeros(0, np.int64)] * len(texts)
     for at in range(0, len(text), 4096):
         part = slice(at, at + 4096)
         index = np.minimum(begin[part, None] + np.arange(STRETCH), len(odds) - 1)
-        toxic, _, _ = marginals(odds[index], used[part], model.move)
+        toxic, _, _ = marginals(odds[index], used[part], model.move, before[part], after[part])
         most = np.clip(toxic.max(axis=1), 1e-6, 1 - 1e-6)
         np.maximum.at(evidence, text[part], np.log(most / (1 - most)))
         for row, column in zip(*np.nonzero(toxic >= 0.5), strict=True):
