@@ -24,6 +24,10 @@ from bugscope.llm.storage import corpus_table
 
 #: Training texts of each label.
 PER_LABEL = 2_500
+#: Toxic words of each training text, drawn from all of it, around which the field is fitted.
+TOXIC_WINDOWS = 8
+#: Other places of each training text where the field is fitted.
+OTHER_WINDOWS = 3
 #: Words of a text are tagged in stretches of this many; messages pass from one to the next, so results do not depend on it.
 STRETCH = 64
 FEATURES = 1 << 18
@@ -168,8 +172,14 @@ def tag(model: ToxicityModel, weights: WordWeights, texts: list[bytes]) -> tuple
     return evidence, found
 
 
-def fit(texts: pd.DataFrame, epochs: int = 25, seed: int = 5) -> ToxicityModel:
-    """Train on rows (text: bytes, toxic: 0 or 1). Without both labels every text scores near the only one seen."""
+def fit(
+    texts: pd.DataFrame, epochs: int = 25, seed: int = 5, toxic_windows: int = TOXIC_WINDOWS, other_windows: int = OTHER_WINDOWS
+) -> ToxicityModel:
+    """Train on rows (text: bytes, toxic: 0 or 1). Without both labels every text scores near the only one seen.
+
+    The field is fitted to windows of 16 words: around up to ``toxic_windows`` toxic words of each text, wherever
+    they stand, and at ``other_windows`` random places.
+    """
     texts = texts.sort_values(["toxic", "text"]).reset_index(drop=True)
     model = ToxicityModel(np.zeros(FEATURES), np.zeros((2, 2)))
     label = texts.toxic.to_numpy(np.int64)
@@ -190,8 +200,8 @@ def fit(texts: pd.DataFrame, epochs: int = 25, seed: int = 5) -> ToxicityModel:
     rows, tags = [], []
     for k, ws in enumerate(words):
         own = np.array([label[k] == 1 and w in toxic_word for w in ws], bool)
-        # Stretches around toxic words, and a few others.
-        begins = {max(0, int(x) - int(rng.integers(16))) for x in np.flatnonzero(own)[:8]} | {int(rng.integers(max(1, len(ws) - 15))) for _ in range(3)}
+        around = rng.permutation(np.flatnonzero(own))[:toxic_windows]
+        begins = {max(0, int(x) - int(rng.integers(16))) for x in around} | {int(rng.integers(max(1, len(ws) - 15))) for _ in range(other_windows)}
         for b in sorted(begins):
             if len(ws) > b:
                 rows.append(ws[b : b + 16])
@@ -236,13 +246,18 @@ def calibrate(model: ToxicityModel, evidence: np.ndarray, label: np.ndarray) ->
         model.slope, model.offset = model.slope + change[0], model.offset + change[1]
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
-    """Fit on about ``per_label`` texts of each label, none of them held out. Both tables are keyed by ``doc_id``."""
+def train(
+    docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, toxic_windows: int = TOXIC_WINDOWS, other_windows: int = OTHER_WINDOWS
+) -> ToxicityModel:
+    """Fit on about ``per_label`` texts of each label, none of them held out. Both tables are keyed by ``doc_id``.
+
+    ``toxic_windows`` and ``other_windows`` say how much of each text is used, as in ``fit``.
+    """
     rows = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     # At most a few thousand ids, so they travel to the texts.
     chosen = labelled_sample(rows.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", per_label, F.col("doc_id"))
     texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
-    return fit(texts.select(F.col("text").cast("binary").alias("text"), "toxic").toPandas())
+    return fit(texts.select(F.col("text").cast("binary").alias("text"), "toxic").toPandas(), toxic_windows=toxic_windows, other_windows=other_windows)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
