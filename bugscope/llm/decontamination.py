@@ -24,8 +24,8 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
 #: Alignment score, as a share of a perfect copy's, from which an item counts as leaked.
 LEAKED = 0.6
-#: Stretches aligned at once.
-STRETCHES = 2_000
+#: Words of the stretches aligned at once.
+CELLS = 500_000
 RESULT = "doc_id long, item_id long, score double, first_word long, last_word long"
 
 
@@ -99,6 +99,20 @@ def align(item: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return score, end
 
 
+def cut_wide(
+    doc: np.ndarray, own: np.ndarray, low: np.ndarray, width: np.ndarray, length: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut stretches much wider than their item into overlapping ones that each alignment fits into."""
+    # An alignment that scores at all has fewer gaps than twice the item's words.
+    overlap = 3 * length + 2
+    step = 4 * overlap
+    parts = np.maximum(-(-(width - overlap) // step), 1)
+    row = np.repeat(np.arange(len(low)), parts)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = number * step[row]
+    return doc[row], own[row], low[row] + begin, np.minimum(width[row] - begin, (step + overlap)[row])
+
+
 def leaks_in(seeds: Seeds, hashes: np.ndarray, text: np.ndarray) -> list[tuple[int, int, float, int, int]]:
     """Rows (text, item, score, first and last word) of the best leak of each item in each text."""
     at, item, place = seeds.find(hashes)
@@ -117,12 +131,13 @@ def leaks_in(seeds: Seeds, hashes: np.ndarray, text: np.ndarray) -> list[tuple[i
     low = shift[begins] - spare
     width = np.maximum.reduceat(shift, begins) + length[begins] + spare - low
     doc, own = text[at[begins]], item[begins]
+    doc, own, low, width = cut_wide(doc, own, low, width, length[begins])
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     texts_begin = np.searchsorted(text, doc)
     for k in np.unique(own):
         mine = np.flatnonzero(own == k)
         mine = mine[np.argsort(width[mine], kind="stable")]
-        for part in np.array_split(mine, len(mine) // STRETCHES + 1):
+        for part in np.split(mine, np.flatnonzero(np.diff(np.cumsum(width[mine]) // CELLS)) + 1):
             index = low[part][:, None] + np.arange(width[part].max())
             inside = (index >= 0) & (index < len(text)) & (index < (low + width)[part][:, None])
             index = np.clip(index, 0, len(text) - 1)

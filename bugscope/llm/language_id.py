@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bugscope.llm import words
 from bugscope.llm.sampling import held_out, labelled_sample
-from bugscope.llm.storage import corpus_table
+from bugscope.llm.storage import corpus_table, free_name
 
 #: Rows of the embedding table.
 ROWS = 1 << 15
@@ -151,23 +151,27 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
     return fit(sample.mapInArrow(text_features, "label string, rows binary, shares binary").toPandas())
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``docs``.
+def identify(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", names: tuple[str, str, str] = ("lang_pred", "score", "rejected")
+) -> DataFrame:
+    """Add the language, its score and whether it is rejected to every row of ``docs``, under ``names``.
 
     Texts that are NULL or hold no letter are ``und`` with a score of 0, and
     rejected; so is an answer whose calibrated score is too low to trust. Columns of these names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
+    kept = [c for c in docs.columns if c not in names]
     guess = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("score"))
     if model.languages:
         guess = F.pandas_udf(lambda texts: _guess(model, texts), "lang string, score double")(F.col(text_col))
-    known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & F.col("_guess.lang").isNotNull()
-    rows = docs.select(*[docs[c] for c in kept], guess.alias("_guess"))
+    found = free_name(docs, "_guess")
+    rows = docs.select(*docs.columns, guess.alias(found))
+    guess = rows[found]
+    known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & guess["lang"].isNotNull()
     return rows.select(
         *[rows[c] for c in kept],
-        F.when(known, F.col("_guess.lang")).otherwise("und").alias("lang_pred"),
-        F.when(known, F.col("_guess.score")).otherwise(0.0).alias("score"),
-        F.when(known, F.col("_guess.score") < model.least_score).otherwise(True).alias("rejected"),
+        F.when(known, guess["lang"]).otherwise("und").alias(names[0]),
+        F.when(known, guess["score"]).otherwise(0.0).alias(names[1]),
+        F.when(known, guess["score"] < model.least_score).otherwise(True).alias(names[2]),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugscope.llm.storage import corpus_table, stored
+from bugscope.llm.storage import corpus_table, free_name, stored
 
 #: A line on at least this many sites is boilerplate.
 SITES = 4
@@ -67,25 +67,34 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", sites: int = SITES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    site_col: str = "source",
+    sites: int = SITES,
+    removed_col: str = "lines_removed",
 ) -> DataFrame:
-    """The rows of ``docs`` with boilerplate lines cut from the text, and ``lines_removed``.
+    """The rows of ``docs`` with boilerplate lines cut from the text, and their number as ``removed_col``.
 
     The document with the smallest id keeps each such line, so no content is lost altogether.
-    Other lines, their order and all other columns stay as they are; a text may end up
-    empty. NULL texts stay NULL. Rows that share an id are treated as one document, and
-    rows without an id are left as they are.
+    Other lines, their order and all other columns stay as they are (a column named like
+    ``removed_col`` is replaced); a text may end up empty. NULL texts stay NULL. Rows that
+    share an id are treated as one document, and rows without an id are left as they are.
     """
     common = stored(boilerplate_lines(docs, id_col, text_col, site_col, sites).select("line", "keeper"), "boilerplate")
     held = docs.select(F.col(id_col).alias("of"), F.explode(F.split(text_col, "\n")).alias("line"))
     held = held.filter(F.col("of").isNotNull() & ~_is_blank(F.col("line"))).select("of", _key(F.col("line")).alias("line"))
     cut = held.join(common, "line").filter(~F.col("of").eqNullSafe(F.col("keeper"))).groupBy("of").agg(F.collect_set("line").alias("cut_lines"))
-    marked = docs.join(stored(cut, "lines-to-cut"), F.col(id_col) == F.col("of"), "left")
+    of, cut_lines = free_name(docs, "of"), free_name(docs, "cut_lines")
+    cut = stored(cut, "lines-to-cut").toDF(of, cut_lines)
+    # As many rows as there are documents with boilerplate, so it is never broadcast, however few there are now.
+    marked = docs.join(cut.hint("merge"), F.col(id_col) == F.col(of), "left")
     lines = F.split(text_col, "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains("cut_lines", _key(line)))
-    text = F.when(F.col("of").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col("of").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return marked.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], removed.alias("lines_removed"))
+    left = F.filter(lines, lambda line: ~F.array_contains(cut_lines, _key(line)))
+    text = F.when(F.col(of).isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    removed = F.when(F.col(of).isNull(), 0).otherwise(F.size(lines) - F.size(left))
+    kept = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != removed_col]
+    return marked.select(*kept, removed.alias(removed_col))
 
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

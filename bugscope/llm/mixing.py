@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bugscope.llm.storage import corpus_table, stored
+from bugscope.llm.storage import corpus_table, free_name, stored
 
 #: Weights of the sources in order of name, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -133,10 +133,11 @@ def mixture(docs: DataFrame) -> DataFrame:
     Rows that share an id and a size share their number of copies.
     """
     taken = mix(docs, preference=shorter_first(F.col("text"))).filter("copies > 0").groupBy("doc_id", "size").agg(F.max("copies").alias("copies"))
-    taken = taken.select(F.col("doc_id").alias("of"), F.col("size").alias("of_size"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (word_count(F.col("text")) == F.col("of_size"))
-    rows = docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.select(*[docs[c] for c in docs.columns])
+    of, of_size, copies, copy = (free_name(docs, c) for c in ("of", "of_size", "copies", "copy"))
+    taken = taken.select("doc_id", "size", "copies").toDF(of, of_size, copies)
+    same = F.col("doc_id").eqNullSafe(F.col(of)) & (word_count(F.col("text")) == F.col(of_size))
+    rows = docs.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return rows.select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

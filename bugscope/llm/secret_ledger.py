@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bugscope.llm.storage import corpus_table, stored
+from bugscope.llm.storage import corpus_table, free_name, stored
+from bugscope.session import warehouse_dir
+from bugscope.sources.tables import append_rows, table_exists
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ RULES = (
     Rule("assign", 1, rf"((?i:password|passwd|secret|token|api_?key)){VALUE}", group=2, least=6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}+"),
     Rule("hex", 1, r"[0-9a-f]{24,}+"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 LEDGER = "blob string, rules array<string>, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -67,9 +69,10 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, text_col
     current = current.filter(F.substring_index("key", "@", 1) == F.col("span.kind")).select("blob", "place", "span").distinct()
     current = current.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("span.start", "place", "span.end", "span.kind"))).alias("all"))
     spans = F.transform("all", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    current = stored(current.select(F.col("blob").alias("of"), spans.alias("spans")), "findings")
+    of = free_name(versions, "of")
+    current = stored(current.select(F.col("blob").alias("of"), spans.alias("spans")), "findings").withColumnRenamed("of", of)
     kept = [c for c in versions.columns if c not in (text_col, "blob", "spans")]
-    paths = versions.select(*kept, blob.alias("blob")).join(current, F.col("blob") == F.col("of"), "left")
+    paths = versions.select(*kept, blob.alias("blob")).join(current, F.col("blob") == F.col(of), "left")
     return paths.select(*kept, "blob", F.coalesce("spans", F.array().cast("array<struct<kind: string, start: long, end: long>>")).alias("spans")), new
 
 
@@ -104,8 +107,14 @@ def _spans(read: DataFrame) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every stored document: counts by kind, all spans, and a digest of those of the first three rules."""
-    found, _ = scan_versions(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Secrets in every stored document: counts by kind, all spans, and a digest of those of the first three rules.
+
+    The ledger is kept with the tables derived from ``data_dir``, so that the next run reads new contents only.
+    """
+    path = f"{warehouse_dir(spark, data_dir)}/secret-ledger"
+    ledger = spark.read.schema(LEDGER).parquet(path) if table_exists(spark, path) else None
+    found, new = scan_versions(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ledger)
+    append_rows(new, path)
     base = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the corpus in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -159,17 +159,19 @@ def tag(model: ToxicityModel, weights: WordWeights, texts: list[bytes]) -> tuple
     begin = (np.cumsum(counts) - counts)[text] + number * STRETCH
     used = np.minimum(STRETCH, counts[text] - number * STRETCH)
     before, after = messages(odds, begin, used, number, model.move)
-    evidence, found = np.full(len(texts), -15.0), [np.zeros(0, np.int64)] * len(texts)
+    evidence, holder, places = np.full(len(texts), -15.0), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(text), 4096):
         part = slice(at, at + 4096)
         index = np.minimum(begin[part, None] + np.arange(STRETCH), len(odds) - 1)
         toxic, _, _ = marginals(odds[index], used[part], model.move, before[part], after[part])
         most = np.clip(toxic.max(axis=1), 1e-6, 1 - 1e-6)
         np.maximum.at(evidence, text[part], np.log(most / (1 - most)))
-        for row, column in zip(*np.nonzero(toxic >= 0.5), strict=True):
-            k = text[at + row]
-            found[k] = np.append(found[k], number[at + row] * STRETCH + column)
-    return evidence, found
+        row, column = np.nonzero(toxic >= 0.5)
+        holder.append(text[at + row])
+        places.append(number[at + row] * STRETCH + column)
+    # Texts and their words were gone through in order.
+    ends = np.searchsorted(np.concatenate(holder), np.arange(1, len(texts) + 1))
+    return evidence, np.split(np.concatenate(places), ends)[: len(texts)]
 
 
 def fit(
