@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.llm import decontamination, jaccard_join, language_id, line_spread, mixing
-from bugscope.llm.storage import corpus_table, stored
+from bugscope.llm.storage import corpus_table, free_name, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.filter(~F.col("rejected")).select(docs.columns)
+    """Drop documents whose language cannot be told: NULL texts, texts without a letter, and doubtful ones.
+
+    Where no document has a language to learn from, none can be told apart and all stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    names = tuple(free_name(docs, c) for c in ("lang_pred", "lang_score", "rejected"))
+    return language_id.identify(docs, model, names=names).filter(~F.col(names[2])).select(docs.columns)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines found on many sites; documents that held nothing else go."""
-    cleaned = line_spread.remove_boilerplate(docs)
-    cleaned = cleaned.filter((F.col("lines_removed") == 0) | (F.trim("text") != ""))
-    length = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    """Cut lines found on many sites; documents that held nothing else go. NULL texts and sources stay as they are."""
+    removed = free_name(docs, "lines_removed")
+    cleaned = line_spread.remove_boilerplate(docs, removed_col=removed)
+    cleaned = cleaned.filter((F.col(removed) == 0) | (F.trim("text") != ""))
+    length = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id; texts without a word are copies of nothing."""
     groups = jaccard_join.shingle_links(docs)
     copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti")
