@@ -1,10 +1,10 @@
-"""Multiclass gradient-boosted trees with class probabilities.
+"""Multiclass gradient-boosted trees over binned features, for several training sets at once.
 
-MLlib boosts two classes only, so a K-class model is K binary models, one
-per class against the rest, fitted concurrently (each fit is a distributed
-job; running them side by side keeps the cluster busy). Each model's
-probability of its class is rescaled so that the K values sum to 1. A class
-with no training row gets probability 0.
+Every number is compared with its cut points once, so a row becomes a string of bits, and
+the best splits of a tree level come from one matrix product of these bits with the
+gradients of all classes. The trees of a training set are grown by one task, on a sample whose
+size is a parameter. Cross-validation folds are such training sets and are fitted side by
+side in one job. Cut points, scoring and everything before the fit run over all rows.
 
 The tabular features of a report are its 19 numbers and the word counts of
 its component (rare ones folded to 'unimportant') and operating system,
@@ -13,13 +13,13 @@ learned from training rows only.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +30,24 @@ from bugscope.operators import features as FT
 from bugscope.session import run_dir
 from bugscope.sources.tables import overwrite_table
 
-# Feature boosting settings: 100 stages, rate 0.5, depth 3, no subsampling.
-FEATURE_GBT = {"maxIter": 100, "stepSize": 0.5, "maxDepth": 3, "subsamplingRate": 1.0}
-# Combiner settings: 100 stages, rate 0.1, depth 3, no subsampling.
-COMBINER_GBT = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 3, "subsamplingRate": 1.0}
-# Classes fitted side by side; further ones wait their turn.
-MAX_CONCURRENT_FITS = 8
+
+@dataclass(frozen=True)
+class Boosting:
+    stages: int = 100
+    rate: float = 0.1
+    depth: int = 3
+
+
+FEATURE_BOOSTING = Boosting(rate=0.5)
+COMBINER_BOOSTING = Boosting(rate=0.1)
+#: Cut points of a feature with many values, at most.
+CUTS = 31
+#: Rows that a model is fitted on, at most.
+SAMPLE_ROWS = 200_000
+#: Rows multiplied at once.
+CHUNK = 4096
+#: Score of a class that a training set lacks; its probability is 0.
+ABSENT = -1e6
 
 
 def argmax(values: Column) -> Column:
@@ -48,81 +60,174 @@ def label_of(classes: Sequence[str], probabilities: Column) -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in classes]), argmax(probabilities) + 1)
 
 
+def softmax(scores: np.ndarray) -> np.ndarray:
+    e = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+def leaf_places(bits: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Node that each row reaches in each tree; ``splits`` (trees x nodes) names the bit that sends a row left."""
+    place = np.zeros((len(bits), len(splits)), np.int64)
+    tree, row = np.arange(len(splits)), np.arange(len(bits))[:, None]
+    for level in range((splits.shape[1] + 1).bit_length() - 1):
+        place = 2 * place + ~bits[row, splits[tree, 2**level - 1 + place]]
+    return place
+
+
 @dataclass
-class OneVsRestModel:
+class BoostedTrees:
+    """``splits`` and ``leaves`` are stages x classes x nodes; bit ``j`` says whether feature ``feature[j]`` is at most ``cut[j]``."""
+
     classes: list[str]
-    models: list[GBTClassificationModel | None]
-    features_col: str = "features"
-
-    def probabilities(self, df: DataFrame, out: str = "probabilities") -> DataFrame:
-        """Add ``out``: one probability per class, in class order, summing to 1."""
-        cur = df
-        parts = []
-        for k, m in enumerate(self.models):
-            if m is None:
-                parts.append(F.lit(0.0))
-                continue
-            m = m.copy()
-            m.setFeaturesCol(self.features_col)
-            m.setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
-            cur = m.transform(cur)
-            cur = cur.withColumn(f"_p{k}", vector_to_array(f"_prob{k}")[1]).drop(f"_prob{k}", f"_raw{k}", f"_pred{k}")
-            parts.append(F.col(f"_p{k}"))
-        raw = F.array(*parts)
-        total = F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x)
-        k = len(self.classes)
-        scaled = F.when(total > 0, F.transform(raw, lambda x: x / total)).otherwise(
-            F.array(*[F.lit(1.0 / k)] * k)
-        )
-        return cur.withColumn(out, scaled).drop(*[f"_p{i}" for i in range(k)])
+    feature: np.ndarray
+    cut: np.ndarray
+    base: np.ndarray
+    splits: np.ndarray
+    leaves: np.ndarray
+
+    def scores(self, x: np.ndarray, stages: int | None = None) -> np.ndarray:
+        bits = np.ones((len(x), len(self.cut) + 1), bool)
+        bits[:, :-1] = x[:, self.feature] <= self.cut
+        out = np.tile(self.base, (len(x), 1))
+        for splits, leaves in zip(self.splits[:stages], self.leaves[:stages], strict=True):
+            out += leaves[np.arange(len(splits)), leaf_places(bits, splits)]
+        return out
+
+    def probabilities(self, df: DataFrame, out: str = "probabilities", features_col: str = "features", stages: int | None = None) -> DataFrame:
+        """Add ``out``: one probability per class, in class order, summing to 1. ``stages`` uses only the first trees."""
+        return df.withColumn(out, _scorer([self], stages)(F.col(features_col), F.lit(0)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        meta = {"classes": self.classes, "fitted": [m is not None for m in self.models], "features_col": self.features_col}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(os.path.join(path, "meta"))
-        for k, m in enumerate(self.models):
-            if m is not None:
-                m.write().overwrite().save(os.path.join(path, f"class{k}"))
+        row = (self.classes, self.feature.tolist(), self.cut.tolist(), self.base.tolist(), list(self.splits.shape), self.splits.ravel().tolist(), self.leaves.ravel().tolist())
+        schema = "classes array<string>, feature array<int>, cut array<double>, base array<double>, shape array<int>, splits array<int>, leaves array<double>"
+        spark.createDataFrame([row], schema).write.mode("overwrite").parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OneVsRestModel":
-        meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
-        models = [
-            GBTClassificationModel.load(os.path.join(path, f"class{k}")) if fitted else None
-            for k, fitted in enumerate(meta["fitted"])
-        ]
-        return cls(meta["classes"], models, meta["features_col"])
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        r = spark.read.parquet(path).first()
+        splits = np.array(r.splits, np.int64).reshape(r.shape)
+        leaves = np.array(r.leaves, float).reshape(*r.shape[:2], -1)
+        return cls(r.classes, np.array(r.feature, np.int64), np.array(r.cut, float), np.array(r.base, float), splits, leaves)
+
+
+def _scorer(models: list[BoostedTrees], stages: int | None = None):
+    def score(features: pd.Series, which: pd.Series) -> pd.Series:
+        out = np.empty(len(features), object)
+        for m in which.unique():
+            rows = np.flatnonzero(which == m)
+            out[rows] = list(softmax(models[m].scores(np.stack(features.iloc[rows].to_list()), stages)))
+        return pd.Series(out)
+
+    return F.pandas_udf(score, "array<double>")
+
+
+def held_out_probabilities(df: DataFrame, models: list[BoostedTrees], out: str, fold_col: str = "fold", features_col: str = "features") -> DataFrame:
+    """Add ``out``: the class probabilities of each row by the model of its own fold."""
+    return df.withColumn(out, _scorer(models)(F.col(features_col), F.col(fold_col)))
+
+
+def cut_points(rows: DataFrame, features_col: str = "features") -> tuple[np.ndarray, np.ndarray]:
+    """Feature number and value of every cut: the smallest value and up to ``CUTS`` quantiles below the largest."""
+    quantiles = F.percentile_approx("col", F.array(*[F.lit(i / (CUTS + 1)) for i in range(1, CUTS + 1)]), F.lit(10_000))
+    stats = rows.select(F.posexplode(features_col)).groupBy("pos").agg(quantiles.alias("q"), F.min("col").alias("low"), F.max("col").alias("high"))
+    cuts = sorted((r.pos, v) for r in stats.collect() for v in {r.low, *r.q} if v < r.high)
+    return np.array([p for p, _ in cuts], np.int64), np.array([v for _, v in cuts], float)
+
+
+def _sums(bits: np.ndarray, gradient: np.ndarray, place: np.ndarray, drawn: np.ndarray, nodes: int) -> np.ndarray:
+    """Rows, gradients and curvatures on the left of every bit, for each class and node of a level."""
+    total = 0.0
+    for at in range(0, len(bits), CHUNK):
+        part = slice(at, at + CHUNK)
+        r = gradient[part, :, None]
+        here = (place[part, :, None] == np.arange(nodes)) & drawn[part, None, None]
+        columns = np.stack([here, here * r, here * (np.abs(r) * (1 - np.abs(r)))], axis=-1)
+        total = total + bits[part].T.astype(float) @ columns.reshape(len(columns), -1)
+    return total.reshape(bits.shape[1], gradient.shape[1], nodes, 3)
+
+
+def _best_splits(sums: np.ndarray) -> np.ndarray:
+    """For each class and node the bit that parts the gradients best; the last bit, which is always set, keeps a node whole."""
+    n, r = sums[..., 0], sums[..., 1]
+    other_n, other_r = n[-1] - n, r[-1] - r
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = (r * other_n - other_r * n) ** 2 / (n * other_n * (n + other_n))
+    gain = np.where((n > 0.5) & (other_n > 0.5), gain, 0)
+    return np.where(gain.max(axis=0) > 1e-12, gain.argmax(axis=0), len(sums) - 1)
+
+
+def grow_trees(bits: np.ndarray, label: np.ndarray, k: int, settings: Boosting, subsample: float = 1.0, seed: int = 42) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Base scores of ``k`` classes, and the splits and leaves of all stages."""
+    rng = np.random.default_rng(seed)
+    counts = np.bincount(label, minlength=k)
+    base = np.where(counts > 0, np.log(np.maximum(counts, 1) / max(len(label), 1)), ABSENT)
+    scores, classes = np.tile(base, (len(label), 1)), np.arange(k)
+    all_splits = np.full((settings.stages, k, 2**settings.depth - 1), bits.shape[1] - 1)
+    all_leaves = np.zeros((settings.stages, k, 2**settings.depth))
+    for splits, leaves in zip(all_splits if len(label) else (), all_leaves, strict=False):
+        gradient = (label[:, None] == classes) - softmax(scores)
+        drawn = rng.random(len(label)) < subsample
+        for level in range(settings.depth):
+            begin = 2**level - 1
+            sums = _sums(bits, gradient, leaf_places(bits, splits[:, :begin]), drawn, begin + 1)
+            splits[:, begin : 2 * begin + 1] = best = _best_splits(sums)
+        left = np.take_along_axis(sums, best[None, ..., None], axis=0)[0]
+        sides = np.stack([left, sums[-1] - left], axis=2).reshape(k, -1, 3)
+        curved = sides[..., 2] > 1e-12
+        leaves[:] = np.where(curved, settings.rate * (k - 1) / k * sides[..., 1] / np.where(curved, sides[..., 2], 1), 0)
+        scores += leaves[classes, leaf_places(bits, splits)]
+    return base, all_splits, all_leaves
 
 
-def fit_one_vs_rest(
-    df: DataFrame,
+def fit_boosted(
+    rows: DataFrame,
     classes: Sequence[str],
-    settings: dict,
+    settings: Boosting = Boosting(),
+    folds: int = 0,
+    subsample: Sequence[float] | None = None,
+    sample_rows: int = SAMPLE_ROWS,
     label_col: str = "label",
     features_col: str = "features",
-    seed: int = 42,
-    counts: dict[str, int] | None = None,
-) -> OneVsRestModel:
-    """Fit one binary boosted model per class.
+) -> list[BoostedTrees]:
+    """Fit boosted trees of ``features_col`` (array<double>) on several training sets side by side.
 
-    The rows are stored first: every boosting stage reads them, and their
-    partitions then follow their size instead of the plan they came from.
+    With ``folds``, the column ``fold`` numbers the rows' folds; the result is one model for each fold,
+    fitted on the other folds, and then one for all rows. ``subsample`` instead asks for
+    one model of all rows per share of rows that each tree draws. From tables of more than
+    ``sample_rows`` rows about as many are drawn by a hash. A class without a row gets probability 0.
     """
-    classes = list(classes)
-    df = overwrite_table(df.select(label_col, features_col).hint("rebalance"), run_dir(df.sparkSession, "boosting-rows"))
-    if counts is None:
-        counts = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark, classes = rows.sparkSession, list(classes)
+    shares = list(subsample or [1.0] * (folds + 1))
+    fold = F.col("fold").cast("int") if folds else F.lit(-1)
+    rows = rows.select(F.col(features_col).alias("features"), F.col(label_col).alias("label"), fold.alias("fold"))
+    rows = overwrite_table(rows.hint("rebalance"), run_dir(spark, "boosting-rows"))
+    drawn = F.pmod(F.xxhash64("features", "label"), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample_rows / max(rows.count(), 1))
+    sample = rows.filter(drawn)
+    feature, cut = cut_points(sample)
 
-    def fit(k: int):
-        c = classes[k]
-        if counts.get(c, 0) == 0 or counts.get(c, 0) == sum(counts.values()):
-            return None
-        data = df.select(features_col, (F.col(label_col) == F.lit(c)).cast("double").alias("_y"))
-        gbt = GBTClassifier(labelCol="_y", featuresCol=features_col, seed=seed, **settings)
-        return gbt.fit(data)
+    def fit(table: pa.Table) -> pa.Table:
+        m = table["training_set"][0].as_py()
+        x = table["features"].combine_chunks()
+        x = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
+        bits = np.ones((len(x), len(cut) + 1), bool)
+        bits[:, :-1] = x[:, feature] <= cut
+        label = np.array([classes.index(v) for v in table["label"].to_pylist()])
+        # Sums depend on the order of rows, which differs between runs.
+        order = np.lexsort([label, *x.T])
+        base, splits, leaves = grow_trees(bits[order], label[order], len(classes), settings, shares[m])
+        return pa.table({"training_set": [m], "base": [base], "splits": [splits.ravel()], "leaves": [leaves.ravel()]})
 
-    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
-        models = list(pool.map(fit, range(len(classes))))
-    return OneVsRestModel(classes, models, features_col)
+    # Fold m belongs to every training set but the m-th.
+    sets = F.explode(F.array_remove(F.array(*[F.lit(m) for m in range(len(shares))]), F.col("fold"))).alias("training_set")
+    schema = "training_set long, base array<double>, splits array<long>, leaves array<double>"
+    fitted = {r.training_set: r for r in sample.select("features", "label", sets).groupBy("training_set").applyInArrow(fit, schema).collect()}
+    shape = (settings.stages, len(classes))
+    none = grow_trees(np.ones((0, len(cut) + 1), bool), np.zeros(0, np.int64), len(classes), settings)
+    models = []
+    for m in range(len(shares)):
+        base, splits, leaves = (fitted[m].base, fitted[m].splits, fitted[m].leaves) if m in fitted else none
+        models.append(BoostedTrees(classes, feature, cut, np.array(base), np.array(splits).reshape(*shape, -1), np.array(leaves).reshape(*shape, -1)))
+    return models
 
 
 @dataclass
@@ -143,7 +248,7 @@ class TabularFeatures:
         assembler = VectorAssembler(
             inputCols=[*FT.NUMERIC_FEATURES, "_comp_counts", "_os_counts"], outputCol="features", handleInvalid="keep"
         )
-        return assembler.transform(feats).select("id", "features", *[k for k in keep if k != "id"])
+        return assembler.transform(feats).select("id", vector_to_array("features").alias("features"), *[k for k in keep if k != "id"])
 
     def save(self, path: str) -> None:
         self.frequent.write.mode("overwrite").parquet(os.path.join(path, "frequent_components"))

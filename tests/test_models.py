@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from bugscope.models.boosting import OneVsRestModel, fit_one_vs_rest, label_of
+from bugscope.models.boosting import BoostedTrees, Boosting, fit_boosted, held_out_probabilities, label_of
 from bugscope.operators import metrics
 from bugscope.schemas import PRIORITY_SCALE
 
@@ -33,12 +34,70 @@ def test_accuracy_within_one_step_leaves_out_values_off_the_scale(spark):
 
 
 def test_boosted_classes_are_learned_and_survive_saving(spark, tmp_path):
-    data = [(c, Vectors.dense([float(k), float(i % 3)])) for k, c in enumerate("xyz") for i in range(12)]
-    rows = spark.createDataFrame(data, ["label", "features"])
-    model = fit_one_vs_rest(rows, ["unseen", "x", "y", "z"], {"maxIter": 3, "stepSize": 0.5, "maxDepth": 2})
+    data = [(c, [float(k), float(i % 3)]) for k, c in enumerate("xyz") for i in range(12)]
+    rows = spark.createDataFrame(data, "label string, features array<double>")
+    (model,) = fit_boosted(rows, ["unseen", "x", "y", "z"], Boosting(3, 0.5, 2))
     model.save(spark, str(tmp_path / "model"))
-    for m in (model, OneVsRestModel.load(spark, str(tmp_path / "model"))):
+    for m in (model, BoostedTrees.load(spark, str(tmp_path / "model"))):
         scored = m.probabilities(rows, "p")
         for r in scored.withColumn("best", label_of(m.classes, scored["p"])).collect():
             assert r["best"] == r["label"]
             assert sum(r["p"]) == pytest.approx(1) and r["p"][0] == 0
+
+
+def plain_boosting(x, y, k, settings):
+    """Class scores after boosting, by trying every cut of every feature row by row."""
+    scores = np.tile(np.log(np.bincount(y, minlength=k) / len(y)), (len(y), 1))
+
+    def leaf(rows, r):
+        return settings.rate * (k - 1) / k * r[rows].sum() / (np.abs(r[rows]) * (1 - np.abs(r[rows]))).sum()
+
+    def grow(rows, r, depth, out):
+        best = (1e-12, None)
+        for f in range(x.shape[1]) if depth else ():
+            for cut in np.unique(x[rows, f])[:-1]:
+                left, right = rows[x[rows, f] <= cut], rows[x[rows, f] > cut]
+                gain = (r[left].mean() - r[right].mean()) ** 2 * len(left) * len(right) / len(rows)
+                if gain > best[0] * (1 + 1e-9):
+                    best = (gain, (f, cut))
+        if best[1] is None:
+            out[rows] = leaf(rows, r)
+            return
+        f, cut = best[1]
+        grow(rows[x[rows, f] <= cut], r, depth - 1, out)
+        grow(rows[x[rows, f] > cut], r, depth - 1, out)
+
+    for _ in range(settings.stages):
+        p = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        step = np.zeros_like(scores)
+        for c in range(k):
+            grow(np.arange(len(y)), (y == c) - p[:, c], settings.depth, step[:, c])
+        scores += step
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_boosting_equals_a_plain_computation_in_every_fold(spark):
+    rng = np.random.default_rng(1)
+    # Few values, so that every one is a cut point.
+    x = np.clip((2 * rng.normal(size=(90, 3))).round() / 2, -1.5, 1.5)
+    y = (x[:, 0] > 0.2).astype(int) + (x[:, 1] + rng.normal(size=90) > 0)
+    fold = np.arange(90) % 2
+    rows = spark.createDataFrame([(i, "abc"[y[i]], x[i].tolist(), int(fold[i])) for i in range(90)], "id int, label string, features array<double>, fold int")
+    settings = Boosting(12, 0.3, 3)
+    models = fit_boosted(rows.repartition(3), "abc", settings, folds=2)
+    assert len(models) == 3
+    for model, own in zip(models, (fold != 0, fold != 1, fold >= 0), strict=True):
+        scores = model.scores(x[own])
+        got = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        assert np.allclose(got, plain_boosting(x[own], y[own], 3, settings), atol=1e-6)
+    held = {r.id: r.p for r in held_out_probabilities(rows, models[:2], "p").collect()}
+    one = {r.id: r.p for r in models[1].probabilities(rows.filter(F.col("fold") == 1), "p").collect()}
+    assert all(held[i] == pytest.approx(one[i]) for i in one)
+
+
+def test_trees_may_draw_rows(spark):
+    rows = spark.createDataFrame([("ab"[i % 2], [float(i % 2), float(i)]) for i in range(200)], "label string, features array<double>")
+    whole, half = fit_boosted(rows, "ab", Boosting(4, 0.5, 1), subsample=(1.0, 0.5))
+    assert whole.splits.shape == half.splits.shape
+    for m in (whole, half):
+        assert m.probabilities(rows, "p").filter(label_of("ab", F.col("p")) != F.col("label")).count() == 0
