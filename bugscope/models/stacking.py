@@ -7,16 +7,11 @@ the 3K class probabilities of the first level (K classes, in binary order).
 
 The combiner is trained on out-of-fold probabilities: the training rows are
 cut into five contiguous folds by id, and every fold is scored by first-level
-models fitted on the other four (vocabularies refitted). Texts are tokenised
-once for all folds; only the vocabulary, idf and class sums depend on the
-fold. After the combiner is fitted, the first level is refitted on all
-training rows for scoring.
+models fitted on the other four (text vocabularies refitted). All folds, and the models of all
+training rows that later score new reports, are fitted together: what a fold leaves out
+is subtracted from totals that are counted once.
 
-Folds are fitted one after another; within a fit, the per-class boosted
-models run side by side.
-
-Every piece is a table or an MLlib model, so the whole model saves to one
-folder and loads back for scoring.
+Every piece is a table, so the whole model saves to one folder and loads back for scoring.
 """
 
 from __future__ import annotations
@@ -24,24 +19,27 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from math import log
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugscope.models.boosting import (
-    COMBINER_GBT,
-    FEATURE_GBT,
-    OneVsRestModel,
+    COMBINER_BOOSTING,
+    FEATURE_BOOSTING,
+    BoostedTrees,
+    Boosting,
     TabularFeatures,
-    fit_one_vs_rest,
+    fit_boosted,
     fit_tabular_features,
+    held_out_probabilities,
     label_of,
 )
 from bugscope.operators import text as TX
 from bugscope.session import cut_lineage
 
+FOLDS = 5
+
 
 @dataclass(frozen=True)
 class TextSpec:
@@ -77,14 +75,52 @@ class TextModel:
         return cls(spec, spark.read.parquet(os.path.join(path, "vocabulary")), spark.read.parquet(os.path.join(path, "weights")))
 
 
-def fit_text_model(spec: TextSpec, grams: DataFrame, labels: DataFrame, classes: Sequence[str]) -> TextModel:
-    """Fit vocabulary, idf and naive Bayes weights on the labelled ids' n-grams."""
-    train_grams = grams.join(labels.select("id"), "id", "left_semi")
-    n_docs = labels.count()
-    vocab = cut_lineage(TX.text_vocabulary(train_grams, n_docs, spec.max_features))
-    weights = TX.tfidf(train_grams, vocab)
-    nb = cut_lineage(TX.naive_bayes_fit(labels.select("id", "label"), weights, vocab, spec.alpha, list(classes)))
-    return TextModel(spec, vocab, nb)
+def fit_text_folds(spec: TextSpec, grams: DataFrame, rows: DataFrame, classes: Sequence[str], folds: int = FOLDS) -> tuple[TextModel, DataFrame]:
+    """The text model of all ``rows`` (id, label, fold), and (id, probabilities) of each row by the model without its fold.
+
+    Model ``m`` leaves out fold ``m``; model ``folds`` leaves out none. Terms are counted once and each
+    model's counts follow by leaving out a fold's share; the models' vocabularies are ranked side by side.
+    """
+    models = range(folds + 1)
+    size = {m: {c: 0 for c in classes} for m in models}
+    for r in rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect():
+        for m in models:
+            size[m][r.label] += r.n * (r.fold != m)
+    docs = {m: sum(size[m].values()) for m in models}
+    own = cut_lineage(grams.join(rows.select("id", "label", "fold"), "id"))
+
+    counted = own.groupBy("term").agg(*[F.struct(F.sum(F.when(F.col("fold") != m, F.col("n"))).alias("tf"), F.count_if(F.col("fold") != m).alias("df")).alias(f"m{m}") for m in models])
+    terms = counted.select("term", F.posexplode(F.array(*[f"m{m}" for m in models])).alias("model", "counts")).select("model", "term", "counts.*").filter("df > 0")
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("tf"), "term"))
+    in_model = F.element_at(F.array(*[F.lit(float(docs[m])) for m in models]), F.col("model") + 1)
+    terms = terms.withColumn("rank", rank).filter(F.col("rank") <= spec.max_features)
+    vocabulary = cut_lineage(terms.select("model", "term", "tf", "df", (F.log((1 + in_model) / (1 + F.col("df"))) + 1).alias("idf")))
+
+    # At most max_features terms a model.
+    raw = own.join(F.broadcast(vocabulary.select("model", "term", "idf")), "term").withColumn("w", F.col("n") * F.col("idf"))
+    length = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("model", "id")))
+    weights = cut_lineage(raw.select("model", "id", "label", "fold", "term", (F.col("w") / length).alias("weight")))
+
+    sums = weights.filter("fold <> model").groupBy("model", "term").agg(
+        *[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("weight"))), F.lit(0.0)).alias(f"s{i}") for i, c in enumerate(classes)]
+    )
+    totals = {r.model: r for r in sums.groupBy("model").agg(F.count(F.lit(1)).alias("terms"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(classes))]).collect()}
+    alpha = max(spec.alpha, TX.MIN_ALPHA)
+    # A class whose rows hold no known term, or that has no rows, still divides by the smoothing alone.
+    whole = [F.element_at(F.array(*[F.lit(totals[m][f"s{i}"] + alpha * totals[m].terms if m in totals else 1.0) for m in models]), F.col("model") + 1) for i in range(len(classes))]
+    theta = cut_lineage(sums.select("model", "term", *[F.log((F.col(f"s{i}") + alpha) / whole[i]).alias(f"t{i}") for i in range(len(classes))]))
+    prior = {m: [log(size[m][c] / docs[m]) if size[m][c] else None for c in classes] for m in models}
+
+    found = weights.filter("fold = model").join(F.broadcast(theta), ["model", "term"]).groupBy("id").agg(*[F.sum(F.col("weight") * F.col(f"t{i}")).alias(f"s{i}") for i in range(len(classes))])
+    start = lambda i: F.element_at(F.array(*[F.lit(-1e30 if prior[m][i] is None else prior[m][i]) for m in models]), F.col("fold") + 1)
+    scored = rows.select("id", "fold").join(found, "id", "left")
+    scores = F.array(*[start(i) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(len(classes))])
+    held_out = scored.select("id", scores.alias("scores")).select("id", TX.softmax(F.col("scores")).alias("probabilities"))
+
+    last = F.col("model") == folds
+    per_class = F.array(*[F.struct(F.lit(c).alias("label"), F.lit(prior[folds][i]).cast("double").alias("log_prior"), F.col(f"t{i}").alias("log_theta")) for i, c in enumerate(classes)])
+    table = theta.filter(last).select("term", F.explode(per_class).alias("c")).select("c.label", "term", "c.log_prior", "c.log_theta")
+    return TextModel(spec, vocabulary.filter(last).drop("model"), table), held_out
 
 
 def text_grams(rows: DataFrame, spec: TextSpec) -> DataFrame:
@@ -98,7 +134,7 @@ class FirstLevel:
     description: TextModel
     title: TextModel
     tabular: TabularFeatures
-    boosted: OneVsRestModel
+    boosted: BoostedTrees
 
     def probabilities(self, rows: DataFrame, desc_grams: DataFrame | None = None, title_grams: DataFrame | None = None) -> DataFrame:
         """(id, probs): description, title and tabular class probabilities concatenated (3K values)."""
@@ -123,61 +159,44 @@ class FirstLevel:
             TextModel.load(spark, DESCRIPTION, os.path.join(path, "description")),
             TextModel.load(spark, TITLE, os.path.join(path, "title")),
             TabularFeatures.load(spark, os.path.join(path, "tabular")),
-            OneVsRestModel.load(spark, os.path.join(path, "boosted")),
+            BoostedTrees.load(spark, os.path.join(path, "boosted")),
         )
 
 
 def fit_first_level(
-    train: DataFrame,
-    classes: Sequence[str],
-    desc_grams: DataFrame,
-    title_grams: DataFrame,
-    feature_settings: dict = FEATURE_GBT,
-    seed: int = 42,
-) -> FirstLevel:
-    """Fit the three first-level models on labelled rows (id, label, model inputs)."""
-    labels = train.select("id", "label")
-    desc = fit_text_model(DESCRIPTION, desc_grams, labels, classes)
-    title = fit_text_model(TITLE, title_grams, labels, classes)
-    tabular = fit_tabular_features(train)
-    boosted = fit_one_vs_rest(tabular.transform(train, keep=["label"]), classes, feature_settings, seed=seed)
-    return FirstLevel(desc, title, tabular, boosted)
-
-
-def out_of_fold_probabilities(
     train: DataFrame,
     folds: DataFrame,
     classes: Sequence[str],
     desc_grams: DataFrame,
     title_grams: DataFrame,
-    feature_settings: dict = FEATURE_GBT,
-    seed: int = 42,
-) -> DataFrame:
-    """(id, fold, label, probs) for every training row, scored by models fitted without its fold."""
-    rows = train.join(folds, "id")
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-
-    def one(f: int) -> DataFrame:
-        fit_rows = rows.filter(F.col("fold") != f).drop("fold")
-        score_rows = rows.filter(F.col("fold") == f)
-        model = fit_first_level(fit_rows, classes, desc_grams, title_grams, feature_settings, seed)
-        probs = model.probabilities(score_rows, desc_grams, title_grams)
-        return score_rows.select("id", "fold", "label").join(probs, "id")
-
-    parts = [one(f) for f in fold_ids]
-    return reduce(DataFrame.unionByName, parts)
+    settings: Boosting = FEATURE_BOOSTING,
+) -> tuple[FirstLevel, DataFrame]:
+    """The three models of all training rows, and (id, fold, label, probs) of every row by models fitted without its fold.
+
+    The lists of frequent components and category words use no labels and are learned from all training rows.
+    """
+    rows = cut_lineage(train.join(folds, "id"))
+    labels = rows.select("id", "label", "fold")
+    desc, desc_probs = fit_text_folds(DESCRIPTION, desc_grams, labels, classes)
+    title, title_probs = fit_text_folds(TITLE, title_grams, labels, classes)
+    tabular = fit_tabular_features(rows)
+    x = cut_lineage(tabular.transform(rows, keep=["label", "fold"]))
+    *by_fold, boosted = fit_boosted(x, classes, settings, folds=FOLDS)
+    scored = held_out_probabilities(x, by_fold, "_pf").select("id", "fold", "label", "_pf")
+    joined = scored.join(desc_probs.withColumnRenamed("probabilities", "_pd"), "id").join(title_probs.withColumnRenamed("probabilities", "_pt"), "id")
+    probs = joined.select("id", "fold", "label", F.concat("_pd", "_pt", "_pf").alias("probs"))
+    return FirstLevel(desc, title, tabular, boosted), probs
 
 
 @dataclass
 class StackedModel:
     classes: list[str]
     first: FirstLevel
-    combiner: OneVsRestModel
+    combiner: BoostedTrees
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """(id, probabilities, prediction, probability) for model-input rows."""
-        probs = self.first.probabilities(rows).withColumn("features", array_to_vector("probs"))
-        out = self.combiner.probabilities(probs, "probabilities")
+        out = self.combiner.probabilities(self.first.probabilities(rows), "probabilities", "probs")
         return out.select(
             "id",
             "probabilities",
@@ -191,10 +210,10 @@ class StackedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StackedModel":
-        combiner = OneVsRestModel.load(spark, os.path.join(path, "combiner"))
+        combiner = BoostedTrees.load(spark, os.path.join(path, "combiner"))
         return cls(combiner.classes, FirstLevel.load(spark, os.path.join(path, "first")), combiner)
 
 
-def fit_combiner(oof: DataFrame, classes: Sequence[str], settings: dict = COMBINER_GBT, seed: int = 42) -> OneVsRestModel:
+def fit_combiner(oof: DataFrame, classes: Sequence[str], settings: Boosting = COMBINER_BOOSTING) -> BoostedTrees:
     """Boosted trees over the stored out-of-fold probabilities."""
-    return fit_one_vs_rest(oof.select("label", array_to_vector("probs").alias("features")), classes, settings, seed=seed)
+    return fit_boosted(oof, classes, settings, features_col="probs")[0]

@@ -129,13 +129,13 @@ def duplicate_model(spark: SparkSession, data_dir: str, retrain: bool = False) -
     """The stored pair classifier, trained on the training share when absent (or when asked)."""
     ws = Workspace(spark, data_dir)
     path = ws.path("models", "duplicate")
-    if is_complete(spark, path) and not retrain:
+    if is_complete(spark, path, ws.fingerprint()) and not retrain:
         return DuplicateModel.load(spark, path)
     set_complete(spark, path, False)
     train = labeled_pair_ids(spark, data_dir).filter(~F.col("test"))
-    model = fit_duplicate_model(train, _final(spark, data_dir), SEED, stored=ws.path("duplicate_training"))
+    model = fit_duplicate_model(train, _final(spark, data_dir), stored=ws.path("duplicate_training"))
     model.save(path)
-    set_complete(spark, path, True)
+    set_complete(spark, path, True, ws.fingerprint())
     return DuplicateModel.load(spark, path)
 
 

@@ -10,14 +10,13 @@ report of those predictions is stored beside the model.
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.models import stacking as ST
-from bugscope.models.boosting import FEATURE_GBT, fit_one_vs_rest, fit_tabular_features, label_of
+from bugscope.models.boosting import FEATURE_BOOSTING, Boosting, fit_boosted, fit_tabular_features, label_of
 from bugscope.models.pairs import DuplicateModel
 from bugscope.operators import features as FT
 from bugscope.operators import metrics as MT
@@ -75,28 +74,29 @@ class _Training:
     def folds(self) -> DataFrame:
         return _once(self.spark, self.ws.path(f"{self.target}_folds"), lambda: FT.kfold_assign(self.train))
 
-    def out_of_fold(self) -> DataFrame:
-        def build():
-            return ST.out_of_fold_probabilities(
-                self.train, self.folds(), self.classes, self.desc_grams, self.title_grams, seed=SEED
-            )
-
-        return _once(self.spark, self.ws.path(f"{self.target}_oof"), build)
+    def first_level(self) -> tuple[ST.FirstLevel, DataFrame]:
+        """The stored first-level models and out-of-fold probabilities, fitted when there are none of these inputs."""
+        path = self.ws.path("models", f"{self.target}_first_level")
+        if not is_complete(self.spark, path, self.ws.fingerprint()):
+            set_complete(self.spark, path, False)
+            first, probs = ST.fit_first_level(self.train, self.folds(), self.classes, self.desc_grams, self.title_grams)
+            first.save(self.spark, f"{path}/models")
+            overwrite_table(probs, f"{path}/out_of_fold")
+            set_complete(self.spark, path, True, self.ws.fingerprint())
+        return ST.FirstLevel.load(self.spark, f"{path}/models"), self.spark.read.parquet(f"{path}/out_of_fold")
 
 
 def stacked_model(spark: SparkSession, data_dir: str, target: str, retrain: bool = False) -> ST.StackedModel:
     """The stored stacked model of ``target``, trained when there is none (or when asked)."""
     ws = Workspace(spark, data_dir)
     path = ws.path("models", target)
-    if is_complete(spark, path) and not retrain:
+    if is_complete(spark, path, ws.fingerprint()) and not retrain:
         return ST.StackedModel.load(spark, path)
     set_complete(spark, path, False)
     tr = _Training(spark, data_dir, target)
-    oof = tr.out_of_fold()
-    combiner = ST.fit_combiner(oof, tr.classes, seed=SEED)
-    first = ST.fit_first_level(tr.train, tr.classes, tr.desc_grams, tr.title_grams, seed=SEED)
-    ST.StackedModel(tr.classes, first, combiner).save(spark, path)
-    set_complete(spark, path, True)
+    first, oof = tr.first_level()
+    ST.StackedModel(tr.classes, first, ST.fit_combiner(oof, tr.classes)).save(spark, path)
+    set_complete(spark, path, True, ws.fingerprint())
     return ST.StackedModel.load(spark, path)
 
 
@@ -125,7 +125,7 @@ def heldout_predictions(spark: SparkSession, data_dir: str, target: str = "sever
     """The stored model's held-out predictions; trains only when there is no whole model."""
     ws = Workspace(spark, data_dir)
     path = ws.path("models", f"{target}_heldout")
-    if is_complete(spark, ws.path("models", target)) and table_exists(spark, path):
+    if is_complete(spark, ws.path("models", target), ws.fingerprint()) and table_exists(spark, path):
         return spark.read.parquet(path)
     return _train(spark, data_dir, target, retrain=False)
 
@@ -161,14 +161,14 @@ def feature_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabular boosted model of severity fitted on the training share; scores every labelled row."""
     tr = _Training(spark, data_dir, "severity")
     tab = fit_tabular_features(tr.train)
-    model = fit_one_vs_rest(tab.transform(tr.train, keep=["label"]), tr.classes, FEATURE_GBT, seed=SEED)
+    (model,) = fit_boosted(tab.transform(tr.train, keep=["label"]), tr.classes, FEATURE_BOOSTING)
     scored = model.probabilities(tab.transform(tr.rows), "probabilities")
     return scored.select("id", "probabilities", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold stacking inputs of the severity training rows (stored for the combiner search)."""
-    return _Training(spark, data_dir, "severity").out_of_fold().select("id", "fold", "label", "probs")
+    return _Training(spark, data_dir, "severity").first_level()[1].select("id", "fold", "label", "probs")
 
 
 def predict_unlabeled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,34 +267,24 @@ def grid_features(spark: SparkSession, data_dir: str, target: str = "severity")
     tab = fit_tabular_features(tr.train)
     x = cut_lineage(tab.transform(tr.train, keep=["label"]))
     x_test = cut_lineage(tab.transform(tr.test, keep=["label"]))
-    points = [(t, s) for t in GRID_TREES for s in GRID_SUBSAMPLE]
-
-    def one(point):
-        trees, sub = point
-        settings = {"maxIter": trees, "stepSize": 1.0, "maxDepth": 3, "subsamplingRate": sub}
-        model = fit_one_vs_rest(x, tr.classes, settings, seed=SEED)
-        scored = model.probabilities(x_test, "probabilities")
-        pred = scored.select("label", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
-        return MT.accuracy(pred).select(F.lit(trees).alias("trees"), F.lit(sub).alias("subsample"), "accuracy")
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        parts = list(pool.map(one, points))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    # A model with fewer trees is the beginning of one with more.
+    models = fit_boosted(x, tr.classes, Boosting(max(GRID_TREES), 1.0, 3), subsample=GRID_SUBSAMPLE)
+    parts = []
+    for trees in GRID_TREES:
+        for share, model in zip(GRID_SUBSAMPLE, models, strict=True):
+            scored = model.probabilities(x_test, "probabilities", stages=trees)
+            pred = scored.select("label", label_of(tr.classes, F.col("probabilities")).alias("prediction"))
+            parts.append(MT.accuracy(pred).select(F.lit(trees).alias("trees"), F.lit(share).alias("subsample"), "accuracy"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def grid_stack(spark: SparkSession, data_dir: str, target: str = "severity") -> DataFrame:
     """Held-out accuracy of the combiner on the stored out-of-fold probabilities, split 80/20 by id."""
-    oof = _Training(spark, data_dir, target).out_of_fold()
+    _, oof = _Training(spark, data_dir, target).first_level()
     classes = sorted(r["label"] for r in oof.select("label").distinct().collect())
     # These rows already passed a split by SEED, so theirs needs hashes of its own.
     train, test = FT.split_rows(oof, test_share=0.2, seed=SEED + 1)
-    settings = {"maxIter": 200, "stepSize": 0.01, "maxDepth": 4, "subsamplingRate": 1.0}
-    model = ST.fit_combiner(train, classes, settings, SEED)
-    x_test = test.select("id", "label", array_to_vector("probs").alias("features"))
-    scored = model.probabilities(x_test, "probabilities")
+    scored = ST.fit_combiner(train, classes, Boosting(200, 0.01, 4)).probabilities(test, "probabilities", "probs")
     pred = scored.select("label", label_of(classes, F.col("probabilities")).alias("prediction"))
     return MT.accuracy(pred).select(
         F.lit(0.01).alias("learning_rate"),

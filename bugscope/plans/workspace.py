@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bugscope.operators import lifecycle
 from bugscope.session import warehouse_dir
-from bugscope.sources.tables import overwrite_table, read_table, table_exists
+from bugscope.sources.tables import fingerprint, overwrite_table, read_table, table_exists, table_path
 
 _LOCK = threading.Lock()
 _BUILT: set[str] = set()
@@ -30,6 +30,10 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, names: tuple[str, ...] = ("reports", "changes", "descriptions", "dupe_links")) -> str:
+        """A digest of the input files that models are trained on."""
+        return fingerprint(self.spark, [table_path(self.data_dir, n) for n in names])
+
     def path(self, *parts: str) -> str:
         return os.path.join(self.warehouse, *parts)
 

@@ -54,7 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables and models derived from one input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # A relative path is resolved by its own file system.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    digest = hashlib.sha1(whole.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "bugscope", digest)
 
 

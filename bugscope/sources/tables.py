@@ -7,6 +7,7 @@ under a warehouse folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -35,15 +36,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
-def set_complete(spark: SparkSession, path: str, done: bool) -> None:
-    """Record whether the model folder ``path`` is whole; set it to False before writing and to True after."""
-    spark.createDataFrame([(done,)], "done boolean").write.mode("overwrite").parquet(f"{path}/complete")
+def set_complete(spark: SparkSession, path: str, done: bool, inputs: str = "") -> None:
+    """Record whether the model folder ``path`` is whole, and of which inputs; set it to False before writing and to True after."""
+    spark.createDataFrame([(done, inputs)], "done boolean, inputs string").write.mode("overwrite").parquet(f"{path}/complete")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the model folder ``path`` was written to its end, by this or any earlier process."""
+def is_complete(spark: SparkSession, path: str, inputs: str = "") -> bool:
+    """True when the model folder ``path`` was written to its end from the same inputs, by this or any earlier process."""
     marker = f"{path}/complete"
-    return table_exists(spark, marker) and bool(spark.read.schema("done boolean").parquet(marker).first()[0])
+    if not table_exists(spark, marker):
+        return False
+    row = spark.read.schema("done boolean, inputs string").parquet(marker).first()
+    return bool(row.done) and (row.inputs or "") == inputs
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the files under ``paths``; it changes when a table does."""
+    jvm, seen = spark.sparkContext._jvm, []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files and files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
