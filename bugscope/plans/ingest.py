@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bugscope.plans.workspace import Workspace
 from bugscope.sources import responses as R
+from bugscope.sources.dumps import split_dump_files
 from bugscope.sources.tables import overwrite_table, table_exists
 
 
@@ -110,3 +111,20 @@ def enrich_duplicate_links(spark: SparkSession, data_dir: str, store: str | None
     ws = Workspace(spark, data_dir)
     store = store or ws.path("loads", "dupe_links")
     return load_duplicate_links(ws.final(), ws.table("dupe_links"), ws.table("api_responses"), store)
+
+
+def read_report_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the tracker's dump files as typed tables of reports and of updates, and return both as one.
+
+    Bad files and updates without a time go to tables of their own.
+    """
+    ws = Workspace(spark, data_dir)
+    reports, updates, bad = split_dump_files(ws.table("dump_files"))
+    reports = overwrite_table(reports, ws.path("dump", "reports"))
+    # Parsed once; most files are small and one is large, so rows are dealt out again.
+    updates = overwrite_table(updates.hint("rebalance"), ws.path("dump", "updates"))
+    overwrite_table(bad, ws.path("dump", "bad_files"))
+    overwrite_table(updates.filter(F.col("when_created").isNull()), ws.path("dump", "untimed_updates"))
+    history = overwrite_table(updates.filter(F.col("when_created").isNotNull()), ws.path("dump", "history"))
+    rows = reports.withColumn("name", F.lit("reports")).unionByName(history.withColumnRenamed("attr", "name"), allowMissingColumns=True)
+    return rows.select("name", "id", "opening", "reporter", "current_status", "current_resolution", "when_created", "what", "who")

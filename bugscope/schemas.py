@@ -113,6 +113,14 @@ NEW_REPORTS = T.StructType(
     ]
 )
 
+DUMP_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 DUPLICATE_EVAL = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
@@ -130,6 +138,7 @@ TABLES = {
     "duplicates": DUPE_LINKS,
     "api_responses": API_RESPONSES,
     "new_reports": NEW_REPORTS,
+    "dump_files": DUMP_FILES,
     "duplicate_eval": DUPLICATE_EVAL,
 }
 

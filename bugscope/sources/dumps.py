@@ -11,6 +11,9 @@ is spread over the cluster by id.
 
 Fields are bound by name, and the names are parameters. ``what`` is read as
 text, so a list or object value is kept as its JSON text.
+
+Dump files may also come as rows of a table (name, body). Those that are cut off,
+hold something else or stand under another file's name are told apart from the good ones.
 """
 
 from __future__ import annotations
@@ -76,3 +79,38 @@ def read_history_dump(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def split_dump_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Reports, updates and bad files of a table of dump files (file_id, name, body).
+
+    A file is good when its body is one whole JSON object whose only key is its name, and that is ``reports`` or
+    an attribute. Repeated entries and files all count. Updates come with their times, NULL where they have none;
+    bad files with the reason: ``unknown_name``, ``not_json`` or ``wrong_name``.
+    """
+    # Inside a list, anything that follows the object spoils the whole.
+    whole = lambda inner: F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<map<string, map<string, {inner}>>>")
+    # Any list of objects is whole; what the objects hold is looked at next.
+    outline = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string, string>>")
+    known = F.col("name").isin("reports", *ATTRS)
+    reason = (
+        F.when(~known, "unknown_name")
+        .when(F.coalesce(F.size(outline), F.lit(-1)) != 1, "not_json")
+        .when(~F.map_keys(outline[0]).eqNullSafe(F.array("name")), "wrong_name")
+    )
+    checked = files.select("file_id", "name", "body", reason.alias("reason"))
+    good = checked.filter(F.col("reason").isNull())
+
+    def entries(rows: DataFrame, inner: str) -> DataFrame:
+        return rows.select("name", F.explode(F.map_values(whole(inner)[0])[0]).alias("key", "entry"))
+
+    def row(fields: Mapping[str, str], struct: str) -> list[F.Column]:
+        return [_value(col, name, struct).alias(col) for col, name in fields.items()]
+
+    reports = entries(good.filter("name = 'reports'"), _object_type(REPORT_FIELDS).simpleString())
+    reports = reports.select(F.col("key").cast("long").alias("id"), *row(REPORT_FIELDS, "entry"))
+    updates = entries(good.filter("name <> 'reports'"), f"array<{_object_type(UPDATE_FIELDS).simpleString()}>")
+    updates = updates.select("name", "key", F.explode("entry").alias("u"))
+    updates = updates.select(F.col("key").cast("long").alias("id"), F.col("name").alias("attr"), *row(UPDATE_FIELDS, "u"))
+    typed = lambda df, schema: df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return typed(reports, REPORTS), typed(updates, CHANGES), checked.filter(F.col("reason").isNotNull()).select("file_id", "name", "reason")

@@ -7,7 +7,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
-from bugscope.sources.dumps import read_history_dump, read_history_json, read_reports_json
+from bugscope.sources.dumps import read_history_dump, read_history_json, read_reports_json, split_dump_files
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -70,3 +70,20 @@ def test_history_dump_round_trip(spark):
     )
     assert [tuple(r) for r in got] == [tuple(w) for w in want]
     assert read_history_json(spark, os.path.join(folder, "cc.json"), "cc").filter("id = 6").count() == 0
+
+
+def test_dump_files_in_a_table(spark):
+    # Made-up files, some of them damaged on purpose.
+    log = '{"cc":{"5":[{"when":1000,"what":["é","\\u00e9"],"who":1},{"when":null,"what":" A ","who":2}],"6":[],"5":[{"what":"again","when":7}]}}'
+    files = [
+        ("reports", '{"reports": {"1": {"opening": 5, "reporter": 7, "current_status": "NEW", "current_resolution": ""}, "2": {}, "1": {"opening": null}}}'),
+        ("cc", log), ("cc", log), ("cc", log[:-1]), ("cc", log + "}"), ("cc", log + " x"), ("severity", log), ("cc", "<html>503</html>"), ("cc", ""),
+        ("keywords", '{"keywords":{}}'), ("product", '{"product":{}}'), ("version", '{"version":{},"product":{}}'), ("op_sys", "[]"),
+    ]
+    reports, updates, bad = split_dump_files(spark.createDataFrame([(k, *f) for k, f in enumerate(files)], "file_id long, name string, body string"))
+    assert sorted(map(tuple, reports.collect()), key=str) == sorted([(1, _wall(5), 7, "NEW", ""), (2, None, None, None, None), (1, None, None, None, None)], key=str)
+    once = [(5, "cc", _wall(1000), '["é","é"]', 1), (5, "cc", None, " A ", 2), (5, "cc", _wall(7), "again", None)]
+    got = [(*r[:3], r.what.replace("\\u00e9", "é"), r.who) for r in updates.collect()]
+    assert sorted(got, key=str) == sorted(once * 2, key=str)
+    reasons = {3: "not_json", 4: "not_json", 5: "not_json", 6: "wrong_name", 7: "not_json", 8: "not_json", 9: "unknown_name", 11: "wrong_name", 12: "not_json"}
+    assert {r.file_id: r.reason for r in bad.collect()} == reasons
