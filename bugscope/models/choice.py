@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugscope.functions.hashing import unit_hash
@@ -33,8 +33,11 @@ HELD_BACK = 0.25
 
 def report_tokens(rows: DataFrame, fields: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """(id, token): each field with its whole value, and the distinct words of each text."""
+    def named(field: str, value: Column) -> Column:
+        return F.transform(value, lambda word: F.concat(F.lit(f"{field}:"), word))
+
     whole = [F.array(F.concat(F.lit(f"{f}="), F.coalesce(f, F.lit("")))) for f in fields]
-    words = [F.transform(tokens(t), lambda w, t=t: F.concat(F.lit(f"{t}:"), w)) for t in texts]
+    words = [named(t, tokens(t)) for t in texts]
     return rows.select("id", F.explode(F.array_distinct(F.concat(*whole, *words))).alias("token"))
 
 
@@ -106,21 +109,3 @@ def fit_choice(labels: DataFrame, seen: DataFrame, among: int = 1) -> ChoiceMode
     model = _count(labels, seen)
     model.trust = max(TRUST, key=lambda t: (hits[t], -t))
     return model
-
-
-def least_confidence(rows: DataFrame) -> float:
-    """The confidence from which a prediction should replace the usual answer; infinite where that never pays.
-
-    ``rows`` (confidence, right, usual_right) are held-back rows with 0/1 columns. The gain must exceed
-    what chance would give, one standard error.
-    """
-    bins = rows.filter("right <> usual_right").groupBy(F.floor(F.col("confidence") * 200).alias("bin")).agg(
-        F.sum(F.col("right") - F.col("usual_right")).alias("gain"), F.count(F.lit(1)).alias("n")
-    )
-    # At most 201 rows.
-    best, least, gain, n = 0.0, float("inf"), 0, 0
-    for r in sorted(bins.collect(), key=lambda r: -r.bin):
-        gain, n = gain + r.gain, n + r.n
-        if gain - n**0.5 > best:
-            best, least = gain - n**0.5, r.bin / 200
-    return least

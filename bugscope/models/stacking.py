@@ -36,6 +36,7 @@ from bugscope.models.boosting import (
     label_of,
 )
 from bugscope.operators import text as TX
+from bugscope.operators.metrics import least_confidence
 from bugscope.session import cut_lineage
 
 FOLDS = 5
@@ -190,30 +191,50 @@ def fit_first_level(
 
 @dataclass
 class StackedModel:
+    """``usual`` is the most frequent class; others are predicted from a confidence of ``least`` only."""
+
     classes: list[str]
     first: FirstLevel
     combiner: BoostedTrees
+    usual: str = ""
+    least: float = 0.0
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """(id, probabilities, prediction, probability) for model-input rows."""
         out = self.combiner.probabilities(self.first.probabilities(rows), "probabilities", "probs")
+        sure = F.array_max("probabilities") >= self.least
+        best = label_of(self.classes, F.col("probabilities"))
+        usual = F.get("probabilities", self.classes.index(self.usual) if self.usual in self.classes else 0)
         return out.select(
             "id",
             "probabilities",
-            label_of(self.classes, F.col("probabilities")).alias("prediction"),
-            F.array_max("probabilities").alias("probability"),
+            F.when(sure, best).otherwise(F.lit(self.usual)).alias("prediction"),
+            F.when(sure, F.array_max("probabilities")).otherwise(usual).alias("probability"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.first.save(spark, os.path.join(path, "first"))
         self.combiner.save(spark, os.path.join(path, "combiner"))
+        spark.createDataFrame([(self.usual, self.least)], "usual string, least double").write.mode("overwrite").parquet(os.path.join(path, "confidence"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StackedModel":
         combiner = BoostedTrees.load(spark, os.path.join(path, "combiner"))
-        return cls(combiner.classes, FirstLevel.load(spark, os.path.join(path, "first")), combiner)
+        row = spark.read.parquet(os.path.join(path, "confidence")).first()
+        return cls(combiner.classes, FirstLevel.load(spark, os.path.join(path, "first")), combiner, row.usual, row.least)
 
 
 def fit_combiner(oof: DataFrame, classes: Sequence[str], settings: Boosting = COMBINER_BOOSTING) -> BoostedTrees:
     """Boosted trees over the stored out-of-fold probabilities."""
     return fit_boosted(oof, classes, settings, features_col="probs")[0]
+
+
+def fit_stacked(first: FirstLevel, oof: DataFrame, classes: Sequence[str]) -> StackedModel:
+    """Fit the combiner, and learn from rows left out of its fit how sure it must be to depart from the most frequent class."""
+    *by_fold, combiner = fit_boosted(oof, classes, COMBINER_BOOSTING, folds=FOLDS, features_col="probs")
+    counts = {r.label: r["count"] for r in oof.groupBy("label").count().collect()}
+    usual = min(counts, key=lambda c: (-counts[c], c)) if counts else ""
+    tried = held_out_probabilities(oof, by_fold, "p", features_col="probs")
+    right = lambda prediction: (prediction == F.col("label")).cast("int")
+    tried = tried.select(F.array_max("p").alias("confidence"), right(label_of(classes, F.col("p"))).alias("right"), right(F.lit(usual)).alias("usual_right"))
+    return StackedModel(list(classes), first, combiner, usual, least_confidence(tried))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.functions.hashing import unit_hash
@@ -126,9 +126,14 @@ def train_test_split(rows: DataFrame, test_share: float = 0.25, seed: int = 42)
     return ids.select("id", (unit_hash(seed, "id") < F.lit(float(test_share))).alias("test"))
 
 
+def in_test(id_col: str, test_share: float = 0.25, seed: int = 42) -> Column:
+    """Whether the id hash puts a row on the test side."""
+    return unit_hash(seed, id_col) < F.lit(float(test_share))
+
+
 def split_rows(rows: DataFrame, test_share: float = 0.25, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(training rows, test rows) by the id hash."""
-    test = unit_hash(seed, "id") < F.lit(float(test_share))
+    test = in_test("id", test_share, seed)
     return rows.filter(~test), rows.filter(test)
 
 

@@ -11,13 +11,15 @@ by term.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import log
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from bugscope.functions.text import TOKEN_PATTERN
+from bugscope.session import cut_lineage
 
 # Smallest smoothing accepted (an alpha of 0 would take the log of zero).
 MIN_ALPHA = 1e-10
@@ -182,6 +184,56 @@ def naive_bayes_score(model: DataFrame, ids: DataFrame, weights: DataFrame) -> D
     )
 
 
+def text_grid(
+    ngrams: DataFrame, rows: DataFrame, classes: Sequence[str], max_features: Sequence[int], alphas: Sequence[float]
+) -> DataFrame:
+    """(max_features, alpha, accuracy) of naive Bayes on the ``test`` rows of (id, label, test), fitted on the others.
+
+    Terms are counted and ranked once. A smaller vocabulary is the beginning of a larger one, so the class sums
+    of all sizes come from one pass, and another gives the scores of every grid point. Reports
+    without a known term are predicted by the class shares alone.
+    """
+    counts = {(r.label, r.test): r["count"] for r in rows.groupBy("label", "test").count().collect()}
+    n = float(sum(v for (_, test), v in counts.items() if not test))
+    own = ngrams.join(rows, "id")
+    stats = own.filter("not test").groupBy("term").agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
+    top = stats.orderBy(F.desc("tf"), "term").limit(max(max_features))
+    # At most the largest vocabulary.
+    vocabulary = top.select("term", F.row_number().over(Window.orderBy(F.desc("tf"), "term")).alias("rank"), (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf"))
+    vocabulary = cut_lineage(vocabulary)
+    weighed = own.join(F.broadcast(vocabulary), "term").withColumn("w", F.col("n") * F.col("idf"))
+    inside = lambda m, value: F.when(F.col("rank") <= m, value)
+    length = lambda m: F.sqrt(F.sum(inside(m, F.col("w") * F.col("w"))).over(Window.partitionBy("id")))
+    weighed = cut_lineage(weighed.select("id", "label", "test", "term", "rank", *[inside(m, F.col("w") / length(m)).alias(f"w{m}") for m in max_features]))
+
+    cells = [(m, i, c) for m in max_features for i, c in enumerate(classes)]
+    sums = weighed.filter("not test").groupBy("term").agg(*[F.coalesce(F.sum(F.when(F.col("label") == c, F.col(f"w{m}"))), F.lit(0.0)).alias(f"s{m}_{i}") for m, i, c in cells])
+    sums = cut_lineage(sums.join(vocabulary.select("term", "rank"), "term"))
+    totals = sums.agg(*[F.sum(f"s{m}_{i}").alias(f"s{m}_{i}") for m, i, _ in cells], *[F.count_if(F.col("rank") <= m).alias(f"v{m}") for m in max_features]).first()
+
+    points = [(m, k, max(a, MIN_ALPHA)) for m in max_features for k, a in enumerate(alphas)]
+    scored = weighed.filter("test").drop("rank").join(F.broadcast(sums), "term")
+
+    def theta(m: int, i: int, a: float) -> Column:
+        whole = (totals[f"s{m}_{i}"] or 0.0) + a * (totals[f"v{m}"] or 1)
+        return F.log((F.col(f"s{m}_{i}") + a) / F.lit(whole))
+
+    scored = scored.groupBy("id").agg(*[F.array(*[F.sum(F.col(f"w{m}") * theta(m, i, a)) for i in range(len(classes))]).alias(f"p{m}_{k}") for m, k, a in points])
+    prior = [counts.get((c, False), 0) / n if n else 0.0 for c in classes]
+    start = F.array(*[F.lit(log(p) if p else -1e30) for p in prior])
+    tests = rows.filter("test").select("id", "label").join(scored, "id", "left")
+    labels = F.array(*[F.lit(c) for c in classes])
+
+    def right(m: int, k: int) -> Column:
+        known = F.coalesce(f"p{m}_{k}", F.array(*[F.lit(0.0)] * len(classes)))
+        score = F.zip_with(start, known, lambda x, y: x + F.coalesce(y, F.lit(0.0)))
+        return F.count_if(F.element_at(labels, argmax(score) + 1) == F.col("label"))
+
+    hits = tests.agg(F.count(F.lit(1)).alias("n"), *[right(m, k).alias(f"h{m}_{k}") for m, k, _ in points])
+    out = [F.struct(F.lit(m).alias("max_features"), F.lit(float(alphas[k])).alias("alpha"), F.try_divide(F.col(f"h{m}_{k}").cast("double"), F.col("n")).alias("accuracy")) for m, k, _ in points]
+    return hits.select(F.inline(F.array(*out)))
+
+
 def unit_vectors(weights: DataFrame) -> DataFrame:
     """(id, vec) with each report's TF-IDF weights as a term -> weight map, in term order so that sums over it repeat exactly."""
     return weights.groupBy("id").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight")))).alias("vec"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import threading
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugscope.models import stacking as ST
@@ -23,7 +23,7 @@ from bugscope.operators import metrics as MT
 from bugscope.operators import text as TX
 from bugscope.plans import duplicates as DJ
 from bugscope.plans.workspace import Workspace
-from bugscope.schemas import PRIORITY_SCALE
+from bugscope.schemas import PRIORITY_SCALE, SEVERITY_SCALE
 from bugscope.session import cut_lineage
 from bugscope.sources.tables import is_complete, overwrite_table, set_complete, table_exists
 
@@ -95,7 +95,7 @@ def stacked_model(spark: SparkSession, data_dir: str, target: str, retrain: bool
     set_complete(spark, path, False)
     tr = _Training(spark, data_dir, target)
     first, oof = tr.first_level()
-    ST.StackedModel(tr.classes, first, ST.fit_combiner(oof, tr.classes)).save(spark, path)
+    ST.fit_stacked(first, oof, tr.classes).save(spark, path)
     set_complete(spark, path, True, ws.fingerprint())
     return ST.StackedModel.load(spark, path)
 
@@ -234,26 +234,44 @@ def grid_text(spark: SparkSession, data_dir: str, field: str = "desc_init", targ
     """Held-out accuracy of the text naive Bayes for every vocabulary size and smoothing value."""
     tr = _Training(spark, data_dir, target)
     grams = tr.desc_grams if field == "desc_init" else tr.title_grams
-    labels = tr.train.select("id", "label")
-    n_docs = labels.count()
-    train_grams = grams.join(labels.select("id"), "id", "left_semi")
-    test_ids = tr.test.select("id")
-    test_grams = grams.join(test_ids, "id", "left_semi")
-    truth = tr.test.select("id", "label")
-    rows = []
-    for m in GRID_MAX_FEATURES:
-        vocab = cut_lineage(TX.text_vocabulary(train_grams, n_docs, m))
-        w_train = cut_lineage(TX.tfidf(train_grams, vocab))
-        w_test = cut_lineage(TX.tfidf(test_grams, vocab))
-        for a in GRID_ALPHAS:
-            nb = cut_lineage(TX.naive_bayes_fit(labels, w_train, vocab, a, tr.classes))
-            probs, _ = TX.naive_bayes_probabilities(nb, test_ids, w_test)
-            acc = MT.accuracy(truth.join(probs.select("id", "prediction"), "id"))
-            rows.append(acc.select(F.lit(field).alias("field"), F.lit(m).alias("max_features"), F.lit(float(max(a, TX.MIN_ALPHA))).alias("alpha"), "accuracy"))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+    rows = tr.rows.select("id", "label", FT.in_test("id").alias("test"))
+    scored = TX.text_grid(grams, rows, tr.classes, GRID_MAX_FEATURES, GRID_ALPHAS)
+    return scored.select(F.lit(field).alias("field"), "max_features", F.greatest("alpha", F.lit(TX.MIN_ALPHA)).alias("alpha"), "accuracy")
+
+
+def tune_text_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of both text models of both targets at every grid point; the best of each is marked and stored."""
+    parts = []
+    for target in TARGETS:
+        tr = _Training(spark, data_dir, target)
+        rows = tr.rows.select("id", "label", FT.in_test("id").alias("test"))
+        for field, grams in (("short_desc_init", tr.title_grams), ("desc_init", tr.desc_grams)):
+            scored = TX.text_grid(grams, rows, tr.classes, GRID_MAX_FEATURES, GRID_ALPHAS)
+            parts.append(scored.select(F.lit(target).alias("target"), F.lit(field).alias("field"), "max_features", "alpha", "accuracy"))
+    points = cut_lineage(reduce(DataFrame.unionByName, parts))
+    best = Window.partitionBy("target", "field").orderBy(F.desc("accuracy"), "max_features", F.desc("alpha"))
+    points = points.withColumn("chosen", F.row_number().over(best) == 1)
+    ws = Workspace(spark, data_dir)
+    overwrite_table(points.filter("chosen").drop("chosen"), ws.path("models", "text_settings"))
+    return points
+
+
+def publish_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality figures of all three models in one stored table: (target, class, metric, value, n)."""
+    figure = lambda metric, value, n: F.struct(F.lit(metric).alias("metric"), F.col(value).cast("double").alias("value"), F.col(n).cast("long").alias("n"))
+    parts = []
+    for target, scale in (("severity", SEVERITY_SCALE), ("priority", PRIORITY_SCALE)):
+        held = heldout_predictions(spark, data_dir, target)
+        report = MT.classification_report(held)
+        for rows, figures in (
+            (MT.accuracy(held).withColumn("class", F.lit("all")), [figure("accuracy", "accuracy", "n")]),
+            (MT.off_by_one_accuracy(held, scale).withColumn("class", F.lit("all")), [figure("off_by_one", "within_one", "n")]),
+            (report, [figure(m, m, "support") for m in ("precision", "recall", "f1")]),
+        ):
+            parts.append(rows.select(F.lit(target).alias("target"), "class", F.inline(F.array(*figures))))
+    recall = DJ.recall_at_k(spark, data_dir)
+    parts.append(recall.select(F.lit("duplicate").alias("target"), F.lit("all").alias("class"), F.concat(F.lit("top_"), "k").alias("metric"), F.col("recall").alias("value"), "n"))
+    return overwrite_table(reduce(DataFrame.unionByName, parts), Workspace(spark, data_dir).path("model_results"))
 
 
 # Feature boosting tuning grid at learning rate 1.0 and depth 3.
