@@ -52,6 +52,25 @@ def prefix_counts(df: DataFrame, keys: Sequence[str], order: str, bucket: Column
     )
 
 
+def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, values: Sequence[str]) -> DataFrame:
+    """Distinct ``(keys, order)`` rows of ``df`` with two sums of each of ``values``.
+
+    ``<value>`` sums the rows with this key and order value, ``<value>_before`` those of the key with a
+    strictly smaller order value. ``bucket`` must be a non-decreasing function of ``order``.
+    """
+    at = df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket", order).agg(*[F.sum(v).alias(v) for v in values])
+
+    def before(v: str, part: Sequence[str], by: str) -> Column:
+        w = Window.partitionBy(*part).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(v).over(w), F.lit(0))
+
+    buckets = at.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    buckets = buckets.select(*keys, "_bucket", *[before(v, keys, "_bucket").alias(f"_{v}") for v in values])
+    at = at.select("*", *[before(v, [*keys, "_bucket"], order).alias(f"{v}_before") for v in values])
+    sums = [c for v in values for c in (F.col(v), (F.col(f"{v}_before") + F.col(f"_{v}")).alias(f"{v}_before"))]
+    return at.join(buckets, [*keys, "_bucket"]).select(*keys, order, *sums)
+
+
 def day_bucket(micros_col: str) -> Column:
     """Day number of a microsecond timestamp column."""
     return F.floor(F.col(micros_col) / F.lit(DAY_MICROS))

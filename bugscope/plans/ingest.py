@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugscope.operators import audit
 from bugscope.plans.workspace import Workspace
 from bugscope.sources import responses as R
 from bugscope.sources.dumps import split_dump_files
@@ -128,3 +130,12 @@ def read_report_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     history = overwrite_table(updates.filter(F.col("when_created").isNotNull()), ws.path("dump", "history"))
     rows = reports.withColumn("name", F.lit("reports")).unionByName(history.withColumnRenamed("attr", "name"), allowMissingColumns=True)
     return rows.select("name", "id", "opening", "reporter", "current_status", "current_resolution", "when_created", "what", "who")
+
+
+def audit_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source table break which rule; the rows themselves are kept in a table of their own."""
+    ws = Workspace(spark, data_dir)
+    tables = {name: ws.table(name) for name in audit.RULES}
+    broken = [audit.broken_rules(name, rows, tables["reports"]) for name, rows in tables.items()]
+    broken = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), broken)
+    return audit.rule_counts(tables, overwrite_table(broken, ws.path("rejected", "source_rows")))
