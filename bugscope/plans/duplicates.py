@@ -19,6 +19,7 @@ from bugscope.functions.hashing import unit_hash
 from bugscope.models.pairs import DuplicateModel, fit_duplicate_model
 from bugscope.operators import duplicates as DP
 from bugscope.operators.near_duplicates import near_duplicate_pairs
+from bugscope.operators.similar import similar_texts
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import DUPLICATE_EVAL
 from bugscope.session import cut_lineage
@@ -206,3 +207,13 @@ def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of final-table reports whose first comments share at least 80% of their 3-word shingles."""
     return near_duplicate_pairs(_final(spark, data_dir).select("id", "desc_init"))
+
+
+def search_similar_reports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each report awaiting triage, the stored reports with the most similar title and first comment, and how those ended."""
+    ws = Workspace(spark, data_dir)
+    final = ws.final()
+    text = lambda title, comment: F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(comment, F.lit(""))).alias("text")
+    found = similar_texts(ws.table("new_reports").select("id", text("short_desc", "descr")), final.select("id", text("short_desc_init", "desc_init")), k)
+    outcomes = final.select(F.col("id").alias("similar_id"), F.col("resolution_final").alias("resolution"))
+    return found.join(outcomes, "similar_id").select("id", "rank", "similar_id", "similarity", "resolution")
