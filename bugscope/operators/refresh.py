@@ -6,7 +6,7 @@ whose count of earlier eligible reports can shift. The refresh recomputes just
 those rows and keeps every other stored row as it is: only the touched ids'
 rows get past the input scans (a broadcast semi-join when the id set is
 small), nothing is shuffled but those rows and the touched reporters'
-reports, and the stored table is scanned once. Input tables stored sorted or
+reports, and only the parts of the stored table that hold such rows are written anew. Input tables stored sorted or
 bucketed by id let the scans skip files as well.
 """
 
@@ -60,25 +60,24 @@ def _same(a: str, b: str) -> Column:
     return cond
 
 
-def refresh_final(
+def refreshed_rows(
     stored: DataFrame,
     current: Mapping[str, DataFrame],
     touched: DataFrame,
     max_lag_minutes: int = 10,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge the rows of ``touched`` ids, recomputed from ``current``, into ``stored``.
+    """The rows to put into ``stored`` for ``touched`` ids, recomputed from ``current``.
 
-    Returns ``(final, affected)``: ``final`` equals the final table built from
-    the current tables; ``affected`` has one row per affected id that is in
-    ``final`` with ``changed`` telling whether its row differs from the
-    stored one (always true for a report that just became eligible). Ids that
-    no longer qualify are dropped from ``final``.
+    Returns ``(rows, affected)``: ``stored`` without the touched ids and those of ``rows``, together
+    with ``rows``, equals the final table built from the current tables; ``affected`` has one row per affected id that is in
+    that table with ``changed`` telling whether its row differs from the
+    stored one (always true for a report that just became eligible). Touched ids that
+    no longer qualify have no row.
 
     Affected ids are the touched ids plus the reports of the touched ids'
     reporters (before and after) whose ``reporter_bug_cnt`` moves. The rebuilt
     rows, the new counts and the moved rows are written to the shared
-    checkpoint folder, so the stored table is scanned once per output and
-    never recomputed; adaptive execution broadcasts the id sets when they are small.
+    checkpoint folder and never recomputed; adaptive execution broadcasts the id sets when they are small.
     """
     cols = final_table_columns()
     cnt = "reporter_bug_cnt"
@@ -121,12 +120,6 @@ def refresh_final(
     new_rows = rebuilt.join(prior, "id", "left").select(
         *[F.coalesce(F.col("_new_cnt"), F.lit(0)).cast("long").alias(c) if c == cnt else F.col(c) for c in cols]
     )
-    final = (
-        kept.join(moved.select("id"), "id", "left_anti")
-        .unionByName(moved)
-        .unionByName(new_rows)
-        .select(*cols)
-    )
 
     rebuilt_flags = (
         new_rows.alias("n")
@@ -135,7 +128,19 @@ def refresh_final(
     )
     # A moved row differs from its stored row in its count by construction.
     affected = rebuilt_flags.unionByName(moved.select("id", F.lit(True).alias("changed")))
-    return final, affected
+    return moved.unionByName(new_rows).select(*cols), affected
+
+
+def refresh_final(
+    stored: DataFrame,
+    current: Mapping[str, DataFrame],
+    touched: DataFrame,
+    max_lag_minutes: int = 10,
+) -> tuple[DataFrame, DataFrame]:
+    """``(final, affected)``: the whole refreshed table, and the affected ids as in :func:`refreshed_rows`."""
+    rows, affected = refreshed_rows(stored, current, touched, max_lag_minutes)
+    replaced = touched.select("id").unionByName(rows.select("id"))
+    return stored.join(replaced, "id", "left_anti").unionByName(rows).select(*final_table_columns()), affected
 
 
 def refresh_from_cuts(

@@ -16,6 +16,7 @@ from bugscope.operators import lifecycle, refresh
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import ATTRS, HISTORY
 from bugscope.session import cut_lineage
+from bugscope.sources.parts import merge_parts, read_parts
 from bugscope.sources.tables import create_tables, overwrite_table
 
 
@@ -66,19 +67,17 @@ def build_final_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_final_table(
     spark: SparkSession,
     data_dir: str,
-    stored_path: str,
-    out_path: str,
+    store: str,
     previous: Mapping[str, DataFrame] | None = None,
     touched: DataFrame | None = None,
 ) -> DataFrame:
-    """Refresh the final table stored at ``stored_path`` to the current inputs of ``data_dir``.
+    """Bring the final table stored in parts at ``store`` up to the current inputs of ``data_dir``.
 
     The touched ids are given (ids of newly landed rows) or found by comparing
     ``previous``, the input cut the stored table was built from, with the
     current tables. Only their rows and the rows of their reporters' other
-    reports are recomputed; the merged table, equal to a full rebuild, is
-    written to ``out_path``. Returns the affected ids that are in the merged
-    table, with whether each row changed.
+    reports are recomputed, and only the parts that hold them are written; the store then equals a full rebuild.
+    Returns the affected ids that are in the store, with whether each row changed.
     """
     ws = Workspace(spark, data_dir)
     current = {n: ws.table(n) for n in refresh.INPUTS}
@@ -87,8 +86,9 @@ def refresh_final_table(
             raise ValueError("give the touched ids or the previous input tables")
         touched = refresh.changed_ids(previous, current)
     touched = cut_lineage(touched.select("id").distinct())
-    final, affected = refresh.refresh_final(spark.read.parquet(stored_path), current, touched)
-    overwrite_table(final, out_path)
+    rows, affected = refresh.refreshed_rows(read_parts(spark, store), current, touched)
+    affected = cut_lineage(affected)
+    merge_parts(rows, store, gone=touched.filter("id is not null"))
     return affected
 
 

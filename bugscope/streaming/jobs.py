@@ -7,13 +7,14 @@ here run with ``availableNow``: they process everything present and stop,
 which is how a scheduler runs them periodically; pass ``trigger`` to keep
 one running.
 
-The aggregating jobs run in complete mode: their result is one row per key
-and is rewritten whole after each batch, since plain Parquet has no merge.
+The aggregating jobs keep one row per key. A batch hands on the keys that it
+changed, and only the parts of the result table that hold them are rewritten.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from bugscope.functions.text import norm
 from bugscope.plans import triage as TR
 from bugscope.plans.workspace import Workspace
 from bugscope.schemas import TABLES
+from bugscope.sources.parts import merge_parts, read_parts, write_parts
 from bugscope.sources.responses import parse_first_comment
 from bugscope.sources.tables import table_exists, table_path
 
@@ -47,11 +49,11 @@ def _run(query, trigger: dict | None):
     return handle
 
 
-def _overwrite_sink(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return sink
+def _keep_merged(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]):
+    """A writer that merges the changed rows of each batch into the table at ``path``."""
+    if not table_exists(spark, path):
+        write_parts(spark.createDataFrame([], rows.schema), path)
+    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge_parts(batch, path, keys))
 
 
 def report_state(changes: DataFrame) -> DataFrame:
@@ -80,9 +82,8 @@ def stream_report_state(spark: SparkSession, data_dir: str, trigger: dict | None
     ws = Workspace(spark, data_dir)
     out, ck = ws.path("streams", "report_state", "table"), ws.path("streams", "report_state", "checkpoint")
     state = report_state(read_stream(spark, data_dir, "changes"))
-    query = state.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out)).option("checkpointLocation", ck)
-    _run(query, trigger)
-    return spark.read.parquet(out)
+    _run(_keep_merged(spark, state, out, ["id", "attr"]).option("checkpointLocation", ck), trigger)
+    return read_parts(spark, out)
 
 
 def stream_first_comments(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -103,14 +104,9 @@ def stream_first_comments(spark: SparkSession, data_dir: str, trigger: dict | No
     )
     _run(q_bad, trigger)
     out = os.path.join(base, "table")
-    q = (
-        current_first_comments(parsed)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_sink(out))
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-    )
-    _run(q, trigger)
-    return spark.read.parquet(out)
+    comments = current_first_comments(parsed.filter(F.col("id").isNotNull()))
+    _run(_keep_merged(spark, comments, out, ["id"]).option("checkpointLocation", os.path.join(base, "checkpoint")), trigger)
+    return read_parts(spark, out)
 
 
 def stream_triage(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
