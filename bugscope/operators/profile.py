@@ -70,16 +70,18 @@ def _long_format(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(stacked.alias("kv")).select("kv.column_name", "kv.value")
 
 
-def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[float], few_keys: bool = False) -> DataFrame:
     """Per key, the linearly interpolated quantile at position p * (n - 1) of the sorted non-NULL values.
 
     Distinct values are counted map-side and given cumulative counts; the
     two ranks around each position are then looked up by a range join
-    against a table of (key, p) targets.
+    against a table of (key, p) targets. With ``few_keys``, where their number does
+    not grow with the data, ranges and targets are broadcast and the values stay where they are.
     """
+    small = F.broadcast if few_keys else lambda df: df
     v = values.filter(F.col(value).isNotNull()).select(key, value)
     ranges = v.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    keyed = v.join(ranges, key)
+    keyed = v.join(small(ranges), key)
     span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
     keyed = keyed.withColumn("_b", F.least(F.floor((F.col(value) - F.col("_lo")) / span * 1024), F.lit(1023)))
     counted = prefix_counts(keyed.select(key, value, "_b"), [key], value, F.col("_b"))
@@ -102,7 +104,7 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[flo
             & (F.col("n_before") <= F.col("_r"))
             & (F.col("_r") < F.col("n_before") + F.col("n_at"))
         )
-        return t.join(ranked, cond).select(key, "p", F.col("_v").alias(alias))
+        return small(t).join(ranked, cond).select(key, "p", F.col("_v").alias(alias))
 
     lo = value_at("lo_rank", "_vlo")
     hi = value_at("hi_rank", "_vhi")
@@ -121,7 +123,7 @@ def describe(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = PRO
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(long, "column_name", "value", probs)
+    q = exact_quantiles(long, "column_name", "value", probs, few_keys=True)
     names = [f"p{int(round(p * 100))}" for p in probs]
     wide = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n) for p, n in zip(probs, names)]

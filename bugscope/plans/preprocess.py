@@ -48,7 +48,7 @@ def ingest_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     changes = ws.table("changes").select(*HISTORY.fieldNames())
     overwrite_table(rejected_changes(changes), ws.path("history_rejected"))
-    stored = overwrite_table(valid_changes(changes).repartition("attr", "id"), ws.path("history"), partition_by=["attr"])
+    stored = overwrite_table(valid_changes(changes), ws.path("history"), partition_by=["attr"])
     return stored.select(*HISTORY.fieldNames())
 
 
