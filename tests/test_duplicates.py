@@ -60,6 +60,17 @@ def test_interval_join_equals_plain_join(spark):
     assert got == _brute_open(rows, "firefox")
 
 
+def test_candidate_pairs_carry_both_sides_through_one_join(spark, capsys):
+    final = _final(spark)
+    pairs = DP.candidate_pairs(final, "firefox")
+    pairs.explain()
+    # A second join would shuffle pairs.
+    assert capsys.readouterr().out.count("Join ") == 1
+    expected = DP.with_sides(DP.candidate_ids(final, "firefox"), final)
+    key = lambda r: (r.id, r.duplicate_of_id)
+    assert pairs.columns == expected.columns and sorted(pairs.collect(), key=key) == sorted(expected.collect(), key=key)
+
+
 def test_candidate_ids_do_not_repeat(spark):
     pairs = DP.candidate_ids(_final(spark), None, bucket_days=1)
     assert pairs.count() == pairs.distinct().count()
