@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugscope.functions.text import words
-from bugscope.session import cut_lineage
+from bugscope.session import cut_lineage, shuffled
 
 SHINGLE_WORDS = 3
 BANDS = 20
@@ -62,7 +62,7 @@ def near_duplicate_pairs(
         ]
     )
     banded = sig.select("rep", F.explode(keys).alias("k")).select("rep", "k.band", "k.key")
-    a, b = banded.alias("a"), banded.alias("b")
+    a, b = shuffled(banded.alias("a")), shuffled(banded.alias("b"))
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.rep") < F.col("b.rep")))
         .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb"))
@@ -71,19 +71,19 @@ def near_duplicate_pairs(
     sa = sig.select(F.col("rep").alias("ra"), F.col("sh").alias("sa"), F.col("_sig").alias("sig_a"), F.col("_n").alias("n_a"))
     sb = sig.select(F.col("rep").alias("rb"), F.col("sh").alias("sb"), F.col("_sig").alias("sig_b"), F.col("_n").alias("n_b"))
     verified = (
-        cand.join(sa, "ra")
-        .join(sb, "rb")
+        cand.join(shuffled(sa), "ra")
+        .join(shuffled(sb), "rb")
         .select("sig_a", "n_a", "sig_b", "n_b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
         .filter(F.col("jaccard") >= F.lit(threshold))
     )
     ma = members.select(F.col("id").alias("x"), F.col("_sig").alias("sig_a"), F.col("_n").alias("n_a"))
     mb = members.select(F.col("id").alias("y"), F.col("_sig").alias("sig_b"), F.col("_n").alias("n_b"))
-    across = verified.join(ma, ["sig_a", "n_a"]).join(mb, ["sig_b", "n_b"]).select(
+    across = verified.join(shuffled(ma), ["sig_a", "n_a"]).join(shuffled(mb), ["sig_b", "n_b"]).select(
         F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard"
     )
     same_a = members.select(F.col("id").alias("x"), "_sig", "_n")
     same_b = members.select(F.col("id").alias("y"), "_sig", "_n")
-    within = same_a.join(same_b, ["_sig", "_n"]).filter(F.col("x") < F.col("y")).select(
+    within = shuffled(same_a).join(shuffled(same_b), ["_sig", "_n"]).filter(F.col("x") < F.col("y")).select(
         F.col("x").alias("id_a"), F.col("y").alias("id_b"), F.lit(1.0).alias("jaccard")
     )
     return across.unionByName(within)

@@ -64,3 +64,9 @@ def test_long_texts(spark):
     long = " ".join(f"w{k}" for k in range(10_000))
     rows = spark.createDataFrame([(1, long), (2, long + " end"), (3, "other words here")], "id long, desc_init string")
     assert [(r.id_a, r.id_b) for r in near_duplicate_pairs(rows).collect()] == [(1, 2)]
+
+
+def test_shingles_are_never_gathered_for_a_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "a made up text"), (2, "a made up text"), (3, "another made up text")], "id long, desc_init string")
+    near_duplicate_pairs(docs).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
