@@ -7,6 +7,8 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from bugscope.models.boosting import Boosting
+from bugscope.models.pairs import fit_duplicate_model
 from bugscope.operators import duplicates as DP
 
 T0 = dt.datetime(2010, 1, 1)
@@ -71,6 +73,17 @@ def test_candidate_pairs_carry_both_sides_through_one_join(spark, capsys):
     assert pairs.columns == expected.columns and sorted(pairs.collect(), key=key) == sorted(expected.collect(), key=key)
 
 
+def test_open_reports_are_scored_as_their_pairs_are(spark):
+    final = _final(spark)
+    labeled = spark.createDataFrame([(5, 1, 1), (8, 1, 0), (2, 1, 0), (10, 5, 1), (7, 6, 0)], "id long, duplicate_of_id long, duplicate int")
+    model = fit_duplicate_model(labeled, final, Boosting(stages=5))
+    queries = final.select(F.col("id").alias("query_id"), F.col("product_init").alias("product"), F.col("opening").alias("t"))
+    expected = {tuple(r) for r in model.score(DP.candidate_ids(final, None), final).collect()}
+    assert {tuple(r) for r in model.score_open(queries, final).collect()} == expected
+    best = DP.top_n_duplicates(spark.createDataFrame(list(expected), "id long, duplicate_of_id long, score double"), 1)
+    assert {tuple(r) for r in model.score_open(queries, final, best=1).collect()} == {(r.id, r.duplicate_of_id, r.score) for r in best.collect()}
+
+
 def test_candidate_ids_do_not_repeat(spark):
     pairs = DP.candidate_ids(_final(spark), None, bucket_days=1)
     assert pairs.count() == pairs.distinct().count()
