@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bugscope.models import boosting
 from bugscope.models.boosting import BoostedTrees, Boosting, fit_boosted, held_out_probabilities, label_of
 from bugscope.operators import metrics
 from bugscope.schemas import PRIORITY_SCALE
@@ -95,6 +96,18 @@ def test_boosting_equals_a_plain_computation_in_every_fold(spark):
     assert all(held[i] == pytest.approx(one[i]) for i in one)
 
 
+def test_half_of_a_level_is_derived_from_the_level_above():
+    rng = np.random.default_rng(3)
+    bits, gradient, drawn = rng.random((3000, 9)) < 0.5, rng.normal(size=(3000, 2)), rng.random(3000) < 0.8
+    place, above = np.zeros((3000, 2), np.int64), None
+    for nodes in (1, 2, 4):
+        above = boosting._sums(bits, gradient, place, drawn, nodes, above)
+        here = (place[..., None] == np.arange(nodes)) & drawn[:, None, None]
+        assert np.array_equal(above[..., 0], np.einsum("rb,rkn->bkn", bits.astype(float), here.astype(float)))
+        assert np.allclose(above[..., 1], np.einsum("rb,rkn->bkn", bits.astype(float), here * gradient[..., None]), atol=1e-3)
+        place = 2 * place + (rng.random(place.shape) < 0.3)
+
+
 def test_trees_may_draw_rows(spark):
     rows = spark.createDataFrame([("ab"[i % 2], [float(i % 2), float(i)]) for i in range(200)], "label string, features array<double>")
     whole, half = fit_boosted(rows, "ab", Boosting(4, 0.5, 1), subsample=(1.0, 0.5))
