@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bugscope.models.boosting import Boosting
 from bugscope.models.pairs import fit_duplicate_model
 from bugscope.operators import duplicates as DP
+from bugscope.session import cut_lineage
 
 T0 = dt.datetime(2010, 1, 1)
 
@@ -84,6 +85,22 @@ def test_open_reports_are_scored_as_their_pairs_are(spark):
     assert {tuple(r) for r in model.score_open(queries, final, best=1).collect()} == {(r.id, r.duplicate_of_id, r.score) for r in best.collect()}
 
 
+def test_positions_are_counted_where_pairs_are_scored(spark):
+    final = _final(spark)
+    labeled = spark.createDataFrame([(5, 1, 1), (8, 1, 0), (2, 1, 0), (10, 5, 1), (7, 6, 0)], "id long, duplicate_of_id long, duplicate int")
+    model = fit_duplicate_model(labeled, final, Boosting(stages=5))
+    pairs = cut_lineage(model.score(DP.candidate_ids(final, None), final))
+    queries = final.select(F.col("id").alias("query_id"), F.col("product_init").alias("product"), F.col("opening").alias("t"))
+    for pick in (F.min, F.max):
+        # The last row's original was not open at the time.
+        truth = pairs.groupBy("id").agg(pick("duplicate_of_id").alias("duplicate_of_id")).unionByName(spark.createDataFrame([(4, 999)], "id long, duplicate_of_id long"))
+        true = truth.groupBy(F.col("id").alias("query_id")).agg(F.min("duplicate_of_id").alias("true_id"))
+        placed = cut_lineage(model.place_open(queries.join(true, "query_id"), final))
+        assert placed.groupBy("id").count().filter("count > 3").isEmpty()
+        expected = DP.true_duplicate_position(truth, pairs).collect()
+        assert sorted(DP.true_duplicate_position(truth, placed).collect()) == sorted(expected) and len(expected) > 1
+
+
 def test_candidate_ids_do_not_repeat(spark):
     pairs = DP.candidate_ids(_final(spark), None, bucket_days=1)
     assert pairs.count() == pairs.distinct().count()
