@@ -83,6 +83,13 @@ def test_folds_equal_separate_fits(spark, texts):
     assert DESCRIPTION.max_features == 30_000
 
 
+def test_ngrams_are_not_shuffled(spark, texts, capsys):
+    TX.text_ngrams(texts, "desc_init", 3).explain()
+    plan = capsys.readouterr().out
+    # The one exchange moves whole texts: it is below the step that splits them.
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_trained_models_keep_their_laws(spark, small_dir):
     rows = {t: models.labeled_rows(spark, small_dir, t) for t in models.TARGETS}
     figures = {(r.target, r["class"], r.metric): (r.value, r.n) for r in models.publish_model_results(spark, small_dir).collect()}
