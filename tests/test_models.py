@@ -108,6 +108,23 @@ def test_half_of_a_level_is_derived_from_the_level_above():
         place = 2 * place + (rng.random(place.shape) < 0.3)
 
 
+def test_features_with_many_cuts_are_added_up_by_bins():
+    rng = np.random.default_rng(4)
+    x, cut, feature = rng.normal(size=(5000, 2)), np.tile(np.linspace(-2, 2, 31), 2), np.repeat([0, 1], 31)
+    bits = boosting.as_bits(x, feature, cut)
+    assert np.array_equal(bits[:, :-1], x[:, feature] <= cut) and bits[:, -1].all()
+    few, bins = boosting._bins(bits, feature)
+    assert few.tolist() == [62] and len(bins) == 2
+    gradient, drawn = rng.uniform(-1, 1, size=(5000, 3)), rng.random(5000) < 0.8
+    place, above = np.zeros((5000, 3), np.int64), None
+    for nodes in (1, 2, 4):
+        above = boosting._sums(bits, gradient, place, drawn, nodes, above)
+        for own, sums in boosting._binned_sums(bins, gradient, place, drawn, nodes):
+            assert np.array_equal(sums[..., 0], above[own][..., 0])
+            assert np.allclose(sums[..., 1], above[own][..., 1], atol=1e-3)
+        place = 2 * place + (rng.random(place.shape) < 0.3)
+
+
 def test_trees_may_draw_rows(spark):
     rows = spark.createDataFrame([("ab"[i % 2], [float(i % 2), float(i)]) for i in range(200)], "label string, features array<double>")
     whole, half = fit_boosted(rows, "ab", Boosting(4, 0.5, 1), subsample=(1.0, 0.5))
