@@ -83,6 +83,26 @@ def test_folds_equal_separate_fits(spark, texts):
     assert DESCRIPTION.max_features == 30_000
 
 
+def test_ngrams_that_carry_their_fold_are_not_joined(spark, texts, capsys):
+    spec = TextSpec("desc_init", 2, 12, 0.5)
+    rows, grams = texts.select("id", "label", "fold"), TX.text_ngrams(texts, "desc_init", 2)
+    carrying = TX.text_ngrams(texts.withColumn("fold", F.expr("if(id % 7 = 0, null, fold)")), "desc_init", 2, keep=["label", "fold"])
+    TX.with_report_columns(carrying, rows, ["label", "fold"]).explain()
+    assert "Join" not in capsys.readouterr().out
+    kept = rows.filter("id % 7 <> 0")
+    one, other = (fit_text_folds(spec, g, kept, ["a", "b", "c"])[1].orderBy("id").collect() for g in (grams, carrying))
+    assert [r.id for r in one] == [r.id for r in other]
+    assert all(a.probabilities == pytest.approx(b.probabilities) for a, b in zip(one, other, strict=True))
+
+
+def test_frequent_terms_are_found_without_sorting_all(spark):
+    counted = spark.createDataFrame([(f"t{i}", i // 2, 20 - i if i > 15 else 0) for i in range(20)], "term string, a long, b long")
+    found = TX.frequent_terms(counted, [F.col("a"), F.col("b")], 3)
+    # The third and fourth largest of a tie at 8; the three largest of b are 4, 3 and 2.
+    assert sorted(r.term for r in found.collect()) == ["t16", "t17", "t18", "t19"]
+    assert TX.frequent_terms(counted, [F.col("b")], 30).count() == 4
+
+
 def test_ngrams_are_not_shuffled(spark, texts, capsys):
     TX.text_ngrams(texts, "desc_init", 3).explain()
     plan = capsys.readouterr().out
