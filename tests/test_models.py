@@ -125,6 +125,27 @@ def test_features_with_many_cuts_are_added_up_by_bins():
         place = 2 * place + (rng.random(place.shape) < 0.3)
 
 
+def test_bins_of_the_larger_node_are_the_rest_of_the_level_above():
+    rng = np.random.default_rng(5)
+    # An odd number of features, with different numbers of cuts.
+    feature = np.repeat([0, 1, 2], [31, 20, 25])
+    bits = boosting.as_bits(rng.normal(size=(4000, 3)), feature, np.concatenate([np.linspace(-2, 2, n) for n in (31, 20, 25)]))
+    _, bins = boosting._bins(bits, feature)
+    gradient, drawn = rng.uniform(-1, 1, size=(4000, 3)), rng.random(4000) < 0.8
+    place = np.zeros((4000, 3), np.int64)
+    stage = boosting._Stage.begin(boosting._in_twos(bins), gradient, drawn)
+    assert len(stage.twos) == 2
+    for nodes in (1, 2, 4):
+        derived = list(boosting._binned_sums(bins, gradient, place, drawn, nodes, stage))
+        added = list(boosting._binned_sums(bins, gradient, place, drawn, nodes))
+        assert len(derived) == len(added) == 3
+        for (own, sums), (same, whole) in zip(derived, added, strict=True):
+            assert np.array_equal(own, same) and np.array_equal(sums, whole)
+            here = (place[..., None] == np.arange(nodes)) & drawn[:, None, None]
+            assert np.array_equal(sums[..., 0], np.einsum("rb,rkn->bkn", bits[:, own].astype(float), here.astype(float)))
+        place = 2 * place + (rng.random(place.shape) < 0.3)
+
+
 def test_trees_may_draw_rows(spark):
     rows = spark.createDataFrame([("ab"[i % 2], [float(i % 2), float(i)]) for i in range(200)], "label string, features array<double>")
     whole, half = fit_boosted(rows, "ab", Boosting(4, 0.5, 1), subsample=(1.0, 0.5))
