@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from bugscope.operators.text import cosine_distance
+from bugscope.operators.text import cosine_distance, sparse_dots
 
 
 def _unit(weights):
@@ -40,3 +43,17 @@ def test_cosine_distance_matches_plain_sum(spark):
     got = {r["i"]: r["d"] for r in df.select("i", cosine_distance(F.col("a"), F.col("b")).alias("d")).collect()}
     for i, a, b in rows:
         assert math.isclose(got[i], _brute(a, b), abs_tol=1e-12), i
+
+
+def test_many_pairs_take_little_memory_beside_their_maps():
+    rows, terms = 6000, 80
+    words = pa.array([f"word {i}" for i in range(terms)])
+    offsets, names = pa.array(np.arange(rows + 1, dtype=np.int32) * terms), pa.concat_arrays([words] * rows)
+    a, b = (pa.MapArray.from_arrays(offsets, names, pa.array(np.full(rows * terms, w))) for w in (0.5, 0.25))
+    tracemalloc.start()
+    dots = sparse_dots(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dots.to_pylist() == [0.125 * terms] * rows
+    # Python objects would take over 100 bytes for each of 960,000 terms.
+    assert peak < 20e6
