@@ -95,6 +95,20 @@ def test_ngrams_that_carry_their_fold_are_not_joined(spark, texts, capsys):
     assert all(a.probabilities == pytest.approx(b.probabilities) for a, b in zip(one, other, strict=True))
 
 
+def test_longer_terms_are_counted_only_where_their_words_are_frequent(spark):
+    # Made-up texts: one sentence again and again, and words of their own around it.
+    texts = [(i, f"alpha beta gamma own{i} rare{i} word{i} alpha beta") for i in range(40)]
+    grams = TX.text_ngrams(spark.createDataFrame(texts, "id long, text string"), "text", 3, []).cache()
+    sums = [F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df")]
+    counted = TX.count_frequent_terms(grams, sums, [F.col("tf")], 5)
+    assert {r.term: (r.tf, r.df) for r in counted.collect()} == {
+        "alpha": (80, 40), "beta": (80, 40), "gamma": (40, 40), "alpha beta": (80, 40), "beta gamma": (40, 40), "alpha beta gamma": (40, 40)
+    }
+    for size in (3, 5, 6, 50, 1000):
+        plain, found = (TX.text_vocabulary(grams, 40, size, n_max).orderBy("term").collect() for n_max in (2, 3))
+        assert len(plain) == min(size, grams.select("term").distinct().count()) and plain == found
+
+
 def test_frequent_terms_are_found_without_sorting_all(spark):
     counted = spark.createDataFrame([(f"t{i}", i // 2, 20 - i if i > 15 else 0) for i in range(20)], "term string, a long, b long")
     found = TX.frequent_terms(counted, [F.col("a"), F.col("b")], 3)
