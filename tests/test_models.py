@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +148,18 @@ def test_bins_of_the_larger_node_are_the_rest_of_the_level_above():
         place = 2 * place + (rng.random(place.shape) < 0.3)
 
 
+def test_bits_are_made_without_a_copy_of_all_numbers():
+    rng = np.random.default_rng(6)
+    x, order = rng.random((40_000, 50)), rng.permutation(40_000)
+    feature, cut = np.repeat(np.arange(50), 2), np.tile([0.3, 0.6], 50)
+    tracemalloc.start()
+    bits = boosting.as_bits(x, feature, cut, order)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(bits[:, :-1], x[order][:, feature] <= cut) and bits[:, -1].all()
+    assert peak < bits.nbytes + x.nbytes / 10
+
+
 def test_trees_may_draw_rows(spark):
     rows = spark.createDataFrame([("ab"[i % 2], [float(i % 2), float(i)]) for i in range(200)], "label string, features array<double>")
     whole, half = fit_boosted(rows, "ab", Boosting(4, 0.5, 1), subsample=(1.0, 0.5))
