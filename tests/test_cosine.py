@@ -57,3 +57,9 @@ def test_many_pairs_take_little_memory_beside_their_maps():
     assert dots.to_pylist() == [0.125 * terms] * rows
     # Python objects would take over 100 bytes for each of 960,000 terms.
     assert peak < 20e6
+
+
+def test_pairs_without_a_common_term_can_fill_a_block():
+    maps = lambda term, n: pa.array([[(term, 1.0)]] * n + [None, []], pa.map_(pa.string(), pa.float64()))
+    assert sparse_dots(maps("a", 3), maps("b", 3)).to_pylist() == [0.0] * 3 + [None] * 2
+    assert sparse_dots(maps("a", 0), maps("b", 0)).to_pylist() == [None] * 2
