@@ -14,6 +14,7 @@ from bugscope.operators import text as TX
 from bugscope.operators.metrics import least_confidence
 from bugscope.plans import models, predictions
 from bugscope.plans.workspace import Workspace
+from bugscope.sources.tables import overwrite_table
 from bugscope.streaming import jobs
 
 
@@ -95,6 +96,15 @@ def test_ngrams_that_carry_their_fold_are_not_joined(spark, texts, capsys):
     assert all(a.probabilities == pytest.approx(b.probabilities) for a, b in zip(one, other, strict=True))
 
 
+def test_reports_terms_are_brought_together_by_number(spark, tmp_path):
+    grams = overwrite_table(spark.createDataFrame([(1, "a", 2), (1, "b", 1), (1, "c", 5), (2, "b", 3), (3, "c", 1)], "id long, term string, n int"), str(tmp_path / "grams"))
+    vocabulary = spark.createDataFrame([("b", 2.0), ("a", 1.5)], "term string, idf double")
+    weights = TX.tfidf(grams, vocabulary)
+    assert {(r.id, r.term): round(r.weight, 9) for r in weights.collect()} == {(1, "a"): round(3 / 13**0.5, 9), (1, "b"): round(2 / 13**0.5, 9), (2, "b"): 1.0}
+    assert "partial_collect_list(code" in weights._jdf.queryExecution().executedPlan().toString()
+    assert all(f.endswith(".zstd.parquet") for f in map(str, (tmp_path / "grams").glob("part-*")))
+
+
 def test_longer_terms_are_counted_only_where_their_words_are_frequent(spark):
     # Made-up texts: one sentence again and again, and words of their own around it.
     texts = [(i, f"alpha beta gamma own{i} rare{i} word{i} alpha beta") for i in range(40)]
